@@ -214,3 +214,8 @@ def initial_full_load_in_work_root(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.sources.tables import work_root
 
     return initial_full_load(spark, root, work_root(spark))
+
+
+def deployment_table(store_root: str, name: str) -> DataFrame:
+    """Current version of one of the deployment's tables under ``store_root``."""
+    return ParquetTable(SparkSession.getActiveSession(), f"{store_root.rstrip('/')}/{name}").read()

@@ -15,7 +15,9 @@ One table's run (``sync_table``):
 
 State moves only after the load, so delivery is at least once: a run that
 stops before step 7 is replayed by the next run, and an upsert absorbs the
-replay.  A table with no changes is skipped without a commit.
+replay.  A table with no changes is skipped without a commit, except that
+a capped table commits its advanced key and sweep cursors so that runs over
+empty key spans still make progress.
 """
 
 from __future__ import annotations
@@ -50,6 +52,7 @@ from tidemark.sources.sinks import append_load, merge_load
 from tidemark.spec import SyncConfig, TableSpec
 
 Fill = Callable[[int, dt.datetime], dict]
+REPORT_SCHEMA = "table_name string, dest_name string, n_rows bigint"
 
 
 @dataclass
@@ -84,6 +87,14 @@ class Snapshot:
     kinds: dict[str, str | None] = field(default_factory=dict)
 
 
+class SyncRunFailed(RuntimeError):
+    """A multi-table run stopped at a failing table; earlier tables stay committed."""
+
+    def __init__(self, table: str, report: list[tuple[str, str, int]], cause: Exception):
+        super().__init__(f"sync stopped at {table}: {cause}")
+        self.table, self.report, self.cause = table, report, cause
+
+
 @dataclass
 class SyncResult:
     table_name: str
@@ -224,7 +235,14 @@ def sync_table(
         enforce_reject_limit(spec.table_name, n_rejected, reject_limit)
     n_good = good.count()
     if n_good == 0 and n_rejected == 0:
-        return SyncResult(spec.table_name, 0, 0, plan, False)
+        # Nothing changed.  An uncapped table keeps its cursors, so the next
+        # run re-reads a wider window.  A capped table must still move past
+        # the empty key span or sweep slice it read, or a backfill over
+        # sparse keys would never advance.
+        moved = commit and spec.max_record_pull is not None
+        if moved:
+            commit_cursors(spark, state.keylog, plan, run_id, clock)
+        return SyncResult(spec.table_name, 0, 0, plan, moved)
     if rejected is not None and n_rejected and state.quarantine is not None:
         q = quarantine_rows(rejected, spec.pk).select(
             F.lit(spec.table_name).alias("table_name"),
@@ -316,15 +334,19 @@ def sync_tables(
     run_id = next_run_id(keylog_df)
     selected = set(names)
     report = []
-    for name in names:
+    for i, name in enumerate(names):
         spec = config.table(name)
         limit = (reject_limits or {}).get(name, 10)
-        res = sync_table(
-            spark, spec, config, sources, targets[name], state, clock, source_columns,
-            run_id=run_id, reject_limit=limit, snapshot=snap, selected=selected,
-        )
+        try:
+            res = sync_table(
+                spark, spec, config, sources, targets[name], state, clock, source_columns,
+                run_id=run_id, reject_limit=limit, snapshot=snap, selected=selected,
+            )
+        except Exception as exc:
+            rest = [(n, dest_name(n, rename, schema), 0) for n in names[i:]]
+            raise SyncRunFailed(name, report + rest, exc) from exc
         report.append((name, dest_name(name, rename, schema), res.n_rows))
-    return spark.createDataFrame(report, "table_name string, dest_name string, n_rows bigint")
+    return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 def pending_counts(

@@ -56,7 +56,11 @@ def append_load(changes: DataFrame, dest, fill: dict[str, Column] | None = None,
 
     The count is observed while writing, so the change set is not read twice.
     """
-    aligned = align_to(changes, _schema_pairs(dest.read()), fill) if dest.exists() else changes
+    if dest.exists():
+        aligned = align_to(changes, _schema_pairs(dest.read()), fill)
+    else:
+        extra = [v.alias(k) for k, v in (fill or {}).items() if k not in changes.columns]
+        aligned = changes.select("*", *extra)
     obs = Observation("append_load")
     dest.append(aligned.observe(obs, F.count(F.lit(1)).alias("n")), single_file=single_file)
     return int(obs.get["n"])
