@@ -112,7 +112,9 @@ def updated_rows_sweep(df: DataFrame, key: str, cursor, cap, column: str, lo, hi
     return df.where(cond)
 
 
-def referenced_keys(child: DataFrame, fks: Sequence[str] | str, child_key: str, lo, hi) -> DataFrame:
+def referenced_keys(
+    child: DataFrame, fks: Sequence[str] | str, child_key: str, lo, hi, distinct: bool = True
+) -> DataFrame:
     """Distinct non-NULL values of any of ``fks`` among child rows with key in ``(lo, hi]``.
 
     Several foreign key columns mean a match on *any* of them (not a composite
@@ -125,7 +127,8 @@ def referenced_keys(child: DataFrame, fks: Sequence[str] | str, child_key: str,
         refs = rows.select(F.col(fks[0]).alias(REF))
     else:
         refs = rows.select(F.explode(F.array(*[F.col(c) for c in fks])).alias(REF))
-    return refs.where(F.col(REF).isNotNull()).distinct()
+    refs = refs.where(F.col(REF).isNotNull())
+    return refs.distinct() if distinct else refs
 
 
 def semi_join_keys(parent: DataFrame, key: str, keys: DataFrame) -> DataFrame:
@@ -181,13 +184,17 @@ def detect_changes(parent: DataFrame, direct: Column | None, key: str, key_sets:
     (``NOT direct``) with the union of the edges' distinct keys, so no row can
     come out of both branches and no whole-row distinct is needed.
     """
-    direct = F.coalesce(direct, F.lit(False)) if direct is not None else F.lit(False)
+    if direct is None:
+        direct = F.lit(False)
+    # The plain predicate reaches the scan as a pushed (disjunctive) filter;
+    # the complement treats a NULL outcome as "not matched".
     out = parent.where(direct)
     if key_sets:
         keys = reduce(lambda a, b: a.unionByName(b), key_sets)
         if len(key_sets) > 1:
             keys = keys.distinct()
-        out = out.unionByName(semi_join_keys(parent.where(~direct), key, keys))
+        rest = parent.where(~F.coalesce(direct, F.lit(False)))
+        out = out.unionByName(semi_join_keys(rest, key, keys))
     return out
 
 

@@ -191,11 +191,13 @@ def direct_predicate(df: DataFrame, plan: RunPlan, kind: str | None) -> Column |
     return out
 
 
-def edge_key_sets(plan: RunPlan, children: dict[str, DataFrame]) -> list[DataFrame]:
+def edge_key_sets(plan: RunPlan, children: dict[str, DataFrame], distinct: bool = True) -> list[DataFrame]:
     sets = []
     for edge in plan.edges:
         fks = edge.relation.child_fks(plan.spec)
-        sets.append(referenced_keys(children[edge.child.table_name], fks, edge.child.pk, edge.lo, edge.hi))
+        sets.append(
+            referenced_keys(children[edge.child.table_name], fks, edge.child.pk, edge.lo, edge.hi, distinct)
+        )
     return sets
 
 
@@ -203,12 +205,15 @@ def plan_changes(parent: DataFrame, plan: RunPlan, children: dict[str, DataFrame
     """The change set a plan describes, for a table with a unique key."""
     if plan.empty:
         return parent.where(F.lit(False))
-    keys = edge_key_sets(plan, children)
     direct = direct_predicate(parent, plan, kind)
     parent_keys = {edge.relation.parent_key(plan.spec) for edge in plan.edges}
     if len(parent_keys) <= 1:
+        # One distinct over the keys of all edges: a single shuffle of keys,
+        # each pre-aggregated in its map task.
         key = parent_keys.pop() if parent_keys else plan.spec.pk
+        keys = edge_key_sets(plan, children, distinct=len(plan.edges) <= 1)
         return detect_changes(parent, direct, key, keys)
+    keys = edge_key_sets(plan, children)
     # Edges joined on different parent columns: one semi-join per column,
     # combined as a whole-row union.
     branches = [parent.where(F.coalesce(direct, F.lit(False)))] if direct is not None else []

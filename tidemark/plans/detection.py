@@ -176,8 +176,8 @@ def change_set(
         & detect.range_predicate(person, "date_modified", *window)
     )
     keys = [
-        detect.referenced_keys(names, "person_id", "person_name_id", name_lo, nb["max_key"]),
-        detect.referenced_keys(invoice, "customer_id", "invoice_id", invoice_lo, ib["max_key"]),
+        detect.referenced_keys(names, "person_id", "person_name_id", name_lo, nb["max_key"], distinct=False),
+        detect.referenced_keys(invoice, "customer_id", "invoice_id", invoice_lo, ib["max_key"], distinct=False),
     ]
     return detect.detect_changes(person, new | upd, "person_id", keys)
 
