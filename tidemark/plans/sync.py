@@ -37,6 +37,7 @@ from tidemark.operators.clean import (
     enforce_reject_limit,
     fit_columns,
     quarantine_rows,
+    reject_reason,
     reject_rows,
     text_widths,
 )
@@ -191,6 +192,17 @@ def clean_changes(changes: DataFrame, spec: TableSpec, source_columns: DataFrame
     return reject_rows(cleaned, cols)
 
 
+def flag_changes(changes: DataFrame, spec: TableSpec, source_columns: DataFrame | None, validate: bool) -> DataFrame:
+    """Text repaired and fitted; with ``validate``, a ``_reject`` reason column (NULL: fits)."""
+    if source_columns is None:
+        return changes
+    cols = catalog_columns(source_columns, spec.table_name)
+    cleaned = fit_columns(changes, text_widths(cols))
+    if not validate:
+        return cleaned
+    return cleaned.withColumn("_reject", reject_reason(cleaned, cols))
+
+
 def _materialise(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
     return df.checkpoint(eager=True)
@@ -226,14 +238,20 @@ def sync_table(
         return SyncResult(spec.table_name, 0, 0, plan, False)
     cursors = snap.cursors.get(spec.table_name, {})
     changes = changes_for(spark, spec, plan, sources, snap.kinds.get(spec.table_name), cursors)
-    staged = _materialise(changes)
-    good, rejected = clean_changes(staged, spec, source_columns, target.validate)
-    n_rejected = 0
-    if rejected is not None:
-        rejected = _materialise(rejected)
-        n_rejected = rejected.count()
+    # Clean and flag once, materialise once, count both outcomes in one pass.
+    staged = _materialise(flag_changes(changes, spec, source_columns, target.validate))
+    if "_reject" in staged.columns:
+        counts = staged.agg(
+            F.count(F.when(F.col("_reject").isNull(), 1)).alias("good"),
+            F.count(F.when(F.col("_reject").isNotNull(), 1)).alias("rejected"),
+        ).first()
+        n_good, n_rejected = counts["good"], counts["rejected"]
         enforce_reject_limit(spec.table_name, n_rejected, reject_limit)
-    n_good = good.count()
+        good = staged.where(F.col("_reject").isNull()).drop("_reject")
+        rejected = staged.where(F.col("_reject").isNotNull())
+    else:
+        n_good, n_rejected = staged.count(), 0
+        good, rejected = staged, None
     if n_good == 0 and n_rejected == 0:
         # Nothing changed.  An uncapped table keeps its cursors, so the next
         # run re-reads a wider window.  A capped table must still move past
