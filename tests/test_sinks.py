@@ -70,3 +70,17 @@ def test_unknown_change_column_is_an_error(spark, tmp_store):
     t.replace(spark.createDataFrame([(1, "x", 1, D(2024, 1, 1))], DEST))
     with pytest.raises(ValueError):
         append_load(spark.createDataFrame([(1, 2)], "k bigint, zz bigint"), t)
+
+
+def test_failed_write_attempt_does_not_block_the_next(spark, tmp_store):
+    t = ParquetTable(spark, f"{tmp_store}/t")
+    t.replace(spark.createDataFrame([(1, "x", 1, D(2024, 1, 1))], DEST))
+    bad = spark.createDataFrame([(1, "x")], "k bigint, a string").select(
+        "k", F.raise_error(F.lit("write stopped")).cast("string").alias("a"), F.lit(1).cast("bigint").alias("b"),
+        F.lit(None).cast("timestamp_ntz").alias("loaded"),
+    )
+    with pytest.raises(Exception):
+        t.replace(bad)
+    assert t.version() == 1 and t.read().count() == 1
+    t.replace(spark.createDataFrame([(2, "y", 2, D(2024, 1, 1))], DEST))
+    assert t.version() == 2 and _rows(t.read(), ["k"]) == [(2,)]

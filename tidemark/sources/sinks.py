@@ -101,15 +101,36 @@ def merge_load(changes: DataFrame, dest, key: str, fill: dict[str, Column] | Non
     """Upsert ``changes`` into ``dest`` on ``key`` and publish the new version.
 
     ``fill`` gives values for destination-only columns of inserted rows (for
-    example the load time).  Returns the number of changes applied.
+    example the load time).  Returns the number of changes applied.  A catalog
+    table whose format supports row-level operations is merged in place
+    (``DataFrame.mergeInto``), rewriting only the files that hold matched
+    keys; other destinations are rewritten as a new version.
     """
     ensure_unique_keys(changes, key)
     obs = Observation("merge_load")
     counted = changes.observe(obs, F.count(F.lit(1)).alias("n"))
-    dest.replace(merged_rows(dest.read(), counted, key, fill))
+    if getattr(dest, "row_level", False):
+        merge_in_place(counted, dest.name, key, fill)
+    else:
+        dest.replace(merged_rows(dest.read(), counted, key, fill))
     return int(obs.get["n"])
 
 
+def merge_in_place(changes: DataFrame, table: str, key: str, fill: dict[str, Column] | None = None) -> None:
+    """``MERGE`` into a row-level catalog table: matched rows take every change
+    column (NULLs included), unmatched changes are inserted with ``fill``."""
+    fill = fill or {}
+    src = changes.alias("src")
+    cols = changes.columns
+    update = {c: F.col(f"src.{c}") for c in cols if c != key}
+    insert = {c: F.col(f"src.{c}") for c in cols}
+    insert.update({k: v for k, v in fill.items() if k not in insert})
+    writer = src.mergeInto(table, F.col(f"{table}.{key}") == F.col(f"src.{key}"))
+    if update:
+        writer = writer.whenMatched().update(update)
+    writer.whenNotMatched().insert(insert).merge()
+
+
 @dataclass(frozen=True)
 class JdbcDestination:
     """A destination table in a database reached over JDBC."""

@@ -1,12 +1,15 @@
 """Writable tables: a versioned Parquet folder, or a catalog table.
 
 ``ParquetTable`` keeps each full version of a table in its own folder and
-publishes a version by creating an empty commit marker, which is a single
-atomic file creation.  Readers always see one complete version; a version
-that is being written is invisible until its marker exists.  Appends add
-files to the current version; replacing writes a new version from a plan
-that may read the current one, so no path is ever overwritten while it is
-being read.  Old versions are kept for readers still using them.
+publishes a version with a commit marker, a small file naming that folder,
+moved into place with one rename.  Readers always see one complete version;
+a version that is being written is invisible until its marker exists.  Every
+write attempt uses a folder of its own, so an attempt that failed part-way
+never blocks the next one.  Appends add files to the current version
+(Spark's output committer makes each append appear at job commit); replacing
+writes a new version from a plan that may read the current one, so no path
+is ever overwritten while it is being read.  Old versions are kept for
+readers still using them.
 """
 
 from __future__ import annotations
@@ -36,9 +39,25 @@ class _Fs:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
 
-    def create_new(self, p: str) -> bool:
-        """Create an empty file; False when it already exists (atomic check-and-create)."""
-        return bool(self.fs.createNewFile(self.path(p)))
+    def write_text(self, p: str, text: str) -> None:
+        out = self.fs.create(self.path(p), False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, p: str) -> str:
+        stream = self.fs.open(self.path(p))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def publish(self, tmp: str, final: str) -> bool:
+        """Move ``tmp`` to ``final`` unless ``final`` exists; False when another writer won."""
+        if self.exists(final):
+            return False
+        return bool(self.fs.rename(self.path(tmp), self.path(final)))
 
     def mkdirs(self, p: str) -> None:
         self.fs.mkdirs(self.path(p))
@@ -57,13 +76,13 @@ class ParquetTable:
     def _commits(self) -> str:
         return f"{self.path}/_commits"
 
-    def _data(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}"
-
     def version(self) -> int | None:
         names = [n for n in self._fs.list_names(self._commits) if n.isdigit()]
         return max(int(n) for n in names) if names else None
 
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{self._fs.read_text(f'{self._commits}/{version:08d}').strip()}"
+
     def exists(self) -> bool:
         return self.version() is not None
 
@@ -71,15 +90,19 @@ class ParquetTable:
         v = self.version()
         if v is None:
             raise FileNotFoundError(f"{self.path} has no committed version")
-        return self.spark.read.parquet(self._data(v))
+        return self.spark.read.parquet(self._folder(v))
 
     def replace(self, df: DataFrame, single_file: bool = False) -> int:
         """Write ``df`` as the next version and publish it; returns the version."""
         v = (self.version() or 0) + 1
+        attempt = uuid.uuid4().hex
+        folder = f"v{v:08d}-{attempt}"
         out = df.coalesce(1) if single_file else df
-        out.write.mode("errorifexists").parquet(self._data(v))
+        out.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         self._fs.mkdirs(self._commits)
-        if not self._fs.create_new(f"{self._commits}/{v:08d}"):
+        tmp = f"{self._commits}/_pending-{attempt}"
+        self._fs.write_text(tmp, folder)
+        if not self._fs.publish(tmp, f"{self._commits}/{v:08d}"):
             raise RuntimeError(f"{self.path}: version {v} was committed by another writer")
         return v
 
@@ -95,14 +118,18 @@ class ParquetTable:
             self.replace(df, single_file)
             return
         out = df.coalesce(1) if single_file else df
-        out.write.mode("append").parquet(self._data(self.version()))
+        out.write.mode("append").parquet(self._folder(self.version()))
 
 
 class CatalogTable:
-    """A table in the session catalog, written through the DataFrameWriterV2 API."""
+    """A table in the session catalog, written through the DataFrameWriterV2 API.
+
+    ``row_level`` marks a table whose format supports ``MERGE`` (for example
+    Delta Lake or Iceberg), so upserts rewrite only the files they touch.
+    """
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark, self.name = spark, name
+    def __init__(self, spark: SparkSession, name: str, row_level: bool = False):
+        self.spark, self.name, self.row_level = spark, name, row_level
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
