@@ -48,8 +48,9 @@ def custom_query_extract(spark: SparkSession, root: str, prev: int | None = None
 
 def new_rows(spark: SparkSession, root: str, lo: int | None = None) -> DataFrame:
     """Persons with key in ``(lo, max(person_id)]``; default ``lo = max - 20000``."""
-    person = Warehouse(spark, root).table(PERSON)
-    hi = marks.key_bounds(person, "person_id")["max_key"]
+    wh = Warehouse(spark, root)
+    person = wh.table(PERSON)
+    hi = wh.key_bounds(PERSON, "person_id")["max_key"]
     if lo is None and hi is not None:
         lo = hi - 20_000
     return detect.new_rows(person, "person_id", lo, hi)
@@ -57,8 +58,9 @@ def new_rows(spark: SparkSession, root: str, lo: int | None = None) -> DataFrame
 
 def new_rows_capped(spark: SparkSession, root: str, lo: int | None = None, cap: int = 250_000) -> DataFrame:
     """One backfill chunk of invoices; default ``lo = min(invoice_id) - 1``."""
-    invoice = Warehouse(spark, root).table(INVOICE)
-    b = marks.key_bounds(invoice, "invoice_id")
+    wh = Warehouse(spark, root)
+    invoice = wh.table(INVOICE)
+    b = wh.key_bounds(INVOICE, "invoice_id")
     if lo is None and b["min_key"] is not None:
         lo = b["min_key"] - 1
     return detect.new_rows_capped(invoice, "invoice_id", lo, b["max_key"], cap)
@@ -72,16 +74,18 @@ def updated_rows_by_time(
     hi: dt.datetime = CLOCK,
 ) -> DataFrame:
     """Loaded persons (key ``<= max - 20000`` by default) modified in ``(lo, hi]``."""
-    person = Warehouse(spark, root).table(PERSON)
+    wh = Warehouse(spark, root)
+    person = wh.table(PERSON)
     if key_lo is None:
-        key_lo = marks.key_bounds(person, "person_id")["max_key"] - 20_000
+        key_lo = wh.key_bounds(PERSON, "person_id")["max_key"] - 20_000
     return detect.updated_rows_by_time(person, "person_id", key_lo, "date_modified", lo, hi)
 
 
 def updated_rows_by_version(spark: SparkSession, root: str, key_lo: int | None = None, lo: int = 3) -> DataFrame:
     """Loaded persons whose ``row_version`` is in ``(lo, max(row_version)]``."""
-    person = Warehouse(spark, root).table(PERSON)
-    b = marks.key_bounds(person, "person_id", "row_version")
+    wh = Warehouse(spark, root)
+    person = wh.table(PERSON)
+    b = wh.key_bounds(PERSON, "person_id", "row_version")
     if key_lo is None:
         key_lo = b["max_key"] - 20_000
     return detect.updated_rows_by_version(person, "person_id", key_lo, "row_version", lo, b["max_version"])
@@ -97,9 +101,10 @@ def updated_rows_sweep(
 ) -> DataFrame:
     """One sweep slice ``(cursor, cursor + cap]`` of persons against a frozen
     window; default cursor ``min(person_id) - 1``."""
-    person = Warehouse(spark, root).table(PERSON)
+    wh = Warehouse(spark, root)
+    person = wh.table(PERSON)
     if cursor is None:
-        cursor = marks.key_bounds(person, "person_id")["min_key"] - 1
+        cursor = wh.key_bounds(PERSON, "person_id")["min_key"] - 1
     return detect.updated_rows_sweep(person, "person_id", cursor, cap, "date_modified", lo, hi)
 
 
@@ -109,7 +114,7 @@ def related_rows(spark: SparkSession, root: str, lo: int | None = None, hi: int
     wh = Warehouse(spark, root)
     person, names = wh.table(PERSON), wh.table(PERSON_NAME)
     if hi is None:
-        hi = marks.key_bounds(names, "person_name_id")["max_key"]
+        hi = wh.key_bounds(PERSON_NAME, "person_name_id")["max_key"]
     if lo is None and hi is not None:
         lo = hi - 60_000
     return detect.related_rows(person, names, "person_id", "person_id", "person_name_id", lo, hi)
@@ -121,7 +126,7 @@ def related_rows_multi_fk(spark: SparkSession, root: str, lo: int | None = None,
     wh = Warehouse(spark, root)
     person, invoice = wh.table(PERSON), wh.table(INVOICE)
     if hi is None:
-        hi = marks.key_bounds(invoice, "invoice_id")["max_key"]
+        hi = wh.key_bounds(INVOICE, "invoice_id")["max_key"]
     if lo is None and hi is not None:
         lo = hi - 100_000
     return detect.related_rows_multi_fk(
@@ -137,7 +142,7 @@ def related_rows_capped(
     wh = Warehouse(spark, root)
     person, invoice = wh.table(PERSON), wh.table(INVOICE)
     if hi is None:
-        hi = marks.key_bounds(invoice, "invoice_id")["max_key"]
+        hi = wh.key_bounds(INVOICE, "invoice_id")["max_key"]
     if lo is None and hi is not None:
         lo = hi - 400_000
     rows, _ = detect.related_rows_capped(person, invoice, "person_id", ("customer_id",), "invoice_id", lo, hi, cap)
@@ -160,9 +165,9 @@ def change_set(
     """
     wh = Warehouse(spark, root)
     person, names, invoice = wh.table(PERSON), wh.table(PERSON_NAME), wh.table(INVOICE)
-    pb = marks.key_bounds(person, "person_id")
-    nb = marks.key_bounds(names, "person_name_id")
-    ib = marks.key_bounds(invoice, "invoice_id")
+    pb = wh.key_bounds(PERSON, "person_id")
+    nb = wh.key_bounds(PERSON_NAME, "person_name_id")
+    ib = wh.key_bounds(INVOICE, "invoice_id")
     if key_lo is None:
         key_lo = pb["max_key"] - 20_000
     if name_lo is None:
@@ -184,7 +189,8 @@ def change_set(
 
 def high_water_marks(spark: SparkSession, root: str) -> DataFrame:
     """``max(person_id)`` and ``max(row_version)`` of the person table."""
-    person = Warehouse(spark, root).table(PERSON)
+    wh = Warehouse(spark, root)
+    person = wh.table(PERSON)
     return marks.high_water_marks(person, "person_id", "row_version")
 
 

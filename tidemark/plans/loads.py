@@ -44,14 +44,15 @@ def append_invoice_changes(
     Defaults: ``hi = max(invoice_id)``, ``lo = hi - 100000``, run id one above
     the landing table's highest.
     """
-    invoice = Warehouse(spark, root).table("db2.invoice")
+    wh = Warehouse(spark, root)
+    invoice = wh.table("db2.invoice")
     landing = _table(spark, store_root, "invoice_landing")
     if hi is None:
-        hi = marks.key_bounds(invoice, "invoice_id")["max_key"]
+        hi = wh.key_bounds("db2.invoice", "invoice_id")["max_key"]
     if lo is None and hi is not None:
         lo = hi - 100_000
     if run_id is None:
-        run_id = (landing.read().agg(F.max("run_id")).first()[0] or 0) + 1
+        run_id = (landing.column_max("run_id") or 0) + 1
     changes = new_rows(invoice, "invoice_id", lo, hi)
     append_load(changes, landing, {"run_id": F.lit(run_id), "loaded_at": ntz(clock)})
     return landing.read()

@@ -418,7 +418,7 @@ def chunked_backfill(spark: SparkSession, root: str, span: int | None = None) ->
     if span is None:
         span = load_config(wh.table("table_defs")).table(INVOICE).max_record_pull
     invoice = wh.table(INVOICE)
-    b = marks.key_bounds(invoice, "invoice_id")
+    b = wh.key_bounds(INVOICE, "invoice_id")
     if b["max_key"] is None:
         return spark.createDataFrame([], "run_no bigint, key_lo bigint, key_hi bigint, n_rows bigint")
     k0, top = b["min_key"] - 1, b["max_key"]
@@ -446,8 +446,9 @@ def sweep_convergence(
     the union of all runs is computed in one filtered scan: each row is
     checked by the run whose slice holds its key.
     """
-    person = Warehouse(spark, root).table(PERSON)
-    b = marks.key_bounds(person, "person_id")
+    wh = Warehouse(spark, root)
+    person = wh.table(PERSON)
+    b = wh.key_bounds(PERSON, "person_id")
     if b["max_key"] is None:
         return person.where(F.lit(False))
     start = b["min_key"] - 1

@@ -105,8 +105,12 @@ class SyncResult:
     committed: bool
 
 
-def next_run_id(keylog: DataFrame) -> int:
-    top = keylog.agg(F.max("run_id")).first()[0]
+def next_run_id(keylog) -> int:
+    """One above the highest run id in the watermark history (a table or a DataFrame)."""
+    if hasattr(keylog, "column_max"):
+        top = keylog.column_max("run_id")
+    else:
+        top = keylog.agg(F.max("run_id")).first()[0]
     return 1 if top is None else int(top) + 1
 
 
@@ -129,7 +133,10 @@ def read_snapshot(
         df = sources(name)
         kind = update_kind(df, spec.update_column) if spec.update_column else None
         version = spec.update_column if kind == "version" else None
-        snap.bounds[name] = marks.key_bounds(df, spec.pk, version)
+        if hasattr(sources, "key_bounds"):
+            snap.bounds[name] = sources.key_bounds(name, spec.pk, version)
+        else:
+            snap.bounds[name] = marks.key_bounds(df, spec.pk, version)
         snap.kinds[name] = kind
     return snap
 
@@ -232,7 +239,7 @@ def sync_table(
     keylog_df = state.keylog.read()
     snap = snapshot or read_snapshot(config, sources, keylog_df, [spec.table_name])
     if run_id is None:
-        run_id = next_run_id(keylog_df)
+        run_id = next_run_id(state.keylog)
     plan = plan_for(config, spec, snap, clock, selected, cap_edges)
     if plan.empty:
         return SyncResult(spec.table_name, 0, 0, plan, False)
@@ -288,7 +295,7 @@ def append_audit(auditlog, rows: DataFrame) -> None:
     """Append audit rows; a log with a surrogate ``id`` gets new increasing ids."""
     current = auditlog.read() if auditlog.exists() else None
     if current is not None and "id" in current.columns:
-        top = current.agg(F.max("id")).first()[0] or 0
+        top = (auditlog.column_max("id") if hasattr(auditlog, "column_max") else current.agg(F.max("id")).first()[0]) or 0
         rows = rows.select(
             (F.lit(top + 1) + F.monotonically_increasing_id()).cast("bigint").alias("id"), *rows.columns
         )
@@ -349,7 +356,7 @@ def sync_tables(
     names = selected_tables(config, only)
     keylog_df = state.keylog.read()
     snap = read_snapshot(config, sources, keylog_df, names)
-    run_id = next_run_id(keylog_df)
+    run_id = next_run_id(state.keylog)
     selected = set(names)
     report = []
     for i, name in enumerate(names):

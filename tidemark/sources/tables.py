@@ -86,6 +86,15 @@ class ParquetTable:
     def exists(self) -> bool:
         return self.version() is not None
 
+    def column_max(self, column: str):
+        """Largest value of an integer column, from footer statistics where possible."""
+        from tidemark.sources.footers import column_extremes
+
+        v = self.version()
+        if v is None:
+            return None
+        return column_extremes(self.spark, self._folder(v), self.read(), maxes=(column,))[f"max_{column}"]
+
     def read(self) -> DataFrame:
         v = self.version()
         if v is None:

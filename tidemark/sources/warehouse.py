@@ -27,8 +27,25 @@ class Warehouse:
         physical = self.names.get(name, bare_name(name))
         return f"{self.root}/{physical}.parquet"
 
+    def exists(self, name: str) -> bool:
+        from tidemark.sources.tables import _Fs
+
+        return _Fs(self.spark, self.root).exists(self.path(name))
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def key_bounds(self, name: str, key: str, version: str | None = None) -> dict:
+        """``min_key``, ``max_key`` and ``max_version``, from footer statistics where possible."""
+        from tidemark.sources.footers import column_extremes
+
+        maxes = (key, version) if version else (key,)
+        got = column_extremes(self.spark, self.path(name), self.table(name), mins=(key,), maxes=maxes)
+        return {
+            "min_key": got[f"min_{key}"],
+            "max_key": got[f"max_{key}"],
+            "max_version": got[f"max_{version}"] if version else None,
+        }
+
     def __call__(self, name: str) -> DataFrame:
         return self.table(name)
