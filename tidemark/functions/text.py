@@ -1,6 +1,6 @@
 """Text repair and byte-width fitting as native column expressions.
 
-Sources sometimes return text the driver cannot decode.  Such a column is
+Sources sometimes return text their JDBC driver cannot decode.  Such a column is
 read as raw bytes and repaired here: each maximal ill-formed UTF-8
 subsequence becomes one U+FFFD, while valid bytes pass unchanged.  A repaired
 value may then exceed the destination column's width in bytes; it is fitted

@@ -1,7 +1,7 @@
 """Locating source, destination and state tables.
 
-A ``Warehouse`` is a folder holding one Parquet dataset per table, either as
-``<root>/<name>.parquet`` or ``<root>/<name>/``.  Source tables are named in
+A ``Warehouse`` is a folder holding one Parquet dataset per table, stored as
+``<root>/<name>.parquet`` (a file or a folder) or as ``<root>/<name>/``.  Source tables are named in
 the specifications with a schema qualifier (``db1.person``); the warehouse
 stores them under the bare table name, so the qualifier is dropped when the
 physical table is looked up.
@@ -22,10 +22,17 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.names = dict(names or {})
+        self._folders: dict[str, bool] = {}
 
     def path(self, name: str) -> str:
         physical = self.names.get(name, bare_name(name))
-        return f"{self.root}/{physical}.parquet"
+        candidate = f"{self.root}/{physical}.parquet"
+        if physical not in self._folders:
+            from tidemark.sources.tables import _Fs
+
+            fs = _Fs(self.spark, self.root)
+            self._folders[physical] = not fs.exists(candidate) and fs.exists(f"{self.root}/{physical}")
+        return f"{self.root}/{physical}" if self._folders[physical] else candidate
 
     def exists(self, name: str) -> bool:
         from tidemark.sources.tables import _Fs
