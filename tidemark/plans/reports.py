@@ -590,3 +590,68 @@ def approx_distinct_audited_keys(spark: SparkSession, root: str, rsd: float = 0.
         .agg(F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("value", rsd).alias("approx"))
         .select("table_name", "day", "n_rows", F.least("approx", "n_rows").cast("bigint").alias("approx_keys"))
     )
+
+
+def backfill_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per capped table: how far the key cursor has come and the runs still needed.
+
+    ``keys_remaining`` is the key span from the cursor (or ``min - 1`` with no
+    cursor) to the maximum key, ``rows_remaining`` the rows in that span and
+    ``runs_remaining`` the capped runs it takes at the configured span.
+    """
+    wh = Warehouse(spark, root)
+    config = load_config(wh.table("table_defs"))
+    log = wh.table("keylog")
+    out = None
+    for spec in config.tables:
+        if spec.max_record_pull is None:
+            continue
+        b = wh.key_bounds(spec.table_name, spec.pk)
+        cursor = marks.stored_cursors(log, spec.table_name).get(spec.pk)
+        start = cursor if cursor is not None else (b["min_key"] - 1 if b["min_key"] is not None else None)
+        keys_left = max(0, b["max_key"] - start) if b["max_key"] is not None else 0
+        runs_left = -(-keys_left // spec.max_record_pull)
+        src = wh.table(spec.table_name)
+        pending = F.col(spec.pk) > F.lit(start) if start is not None else F.lit(False)
+        row = src.agg(F.count(F.when(pending, 1)).alias("rows_remaining")).select(
+            F.lit(spec.table_name).alias("table_name"),
+            F.lit(cursor).cast("bigint").alias("key_cursor"),
+            F.lit(b["min_key"]).cast("bigint").alias("min_key"),
+            F.lit(b["max_key"]).cast("bigint").alias("max_key"),
+            F.lit(spec.max_record_pull).cast("bigint").alias("span"),
+            F.lit(keys_left).cast("bigint").alias("keys_remaining"),
+            "rows_remaining",
+            F.lit(runs_left).cast("bigint").alias("runs_remaining"),
+        )
+        out = row if out is None else out.unionByName(row)
+    if out is None:
+        return spark.createDataFrame(
+            [],
+            "table_name string, key_cursor bigint, min_key bigint, max_key bigint, span bigint, "
+            "keys_remaining bigint, rows_remaining bigint, runs_remaining bigint",
+        )
+    return out
+
+
+def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per configured table and committed run: commit time, key cursor and its advance.
+
+    ``key_advance`` is the key cursor minus that of the table's previous run
+    (NULL for the first run, negative after a reset).  Exact repeated
+    history rows count once.
+    """
+    wh = Warehouse(spark, root)
+    config = load_config(wh.table("table_defs"))
+    pks = spark.createDataFrame([(t.table_name, t.pk) for t in config.tables], "table_name string, pk string")
+    log = exact_dedup(wh.table("keylog")).join(pks, "table_name", "left_semi")
+    runs = log.join(pks, "table_name").groupBy("table_name", "run_id").agg(
+        F.max("date_created").alias("committed_at"),
+        F.max(F.when(F.col("name") == F.col("pk"), F.col("value"))).alias("key_cursor"),
+    )
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("table_name").orderBy("committed_at", "run_id")
+    return runs.select(
+        "table_name", "run_id", "committed_at", "key_cursor",
+        (F.col("key_cursor") - F.lag("key_cursor").over(w)).alias("key_advance"),
+    )
