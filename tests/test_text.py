@@ -95,3 +95,8 @@ def test_valid_text_round_trips(spark, data_dir):
             assert r.r.encode() == raw.decode("utf-8").encode()
         except UnicodeDecodeError:
             pass
+
+
+def test_single_byte_charset(spark):
+    df = spark.createDataFrame([(bytes([0x63, 0x61, 0x66, 0xE9]),)], "raw binary")
+    assert df.select(repair_text(F.col("raw"), "ISO-8859-1").alias("t")).first().t == "café"

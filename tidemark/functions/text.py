@@ -33,9 +33,16 @@ def is_readable(raw: Column) -> Column:
     return F.is_valid_utf8(as_text(raw))
 
 
-def repair_text(raw: Column) -> Column:
-    """Decode raw bytes as UTF-8, one U+FFFD per maximal ill-formed subsequence."""
-    return F.make_valid_utf8(as_text(raw))
+def repair_text(raw: Column, charset: str = "UTF-8") -> Column:
+    """Decode raw bytes, one U+FFFD per maximal ill-formed UTF-8 subsequence.
+
+    Other charsets go through ``decode``; Spark rejects malformed input there
+    unless ``spark.sql.legacy.codingErrorAction`` is set, and accepts only the
+    charsets it lists unless ``spark.sql.legacy.javaCharsets`` is set.
+    """
+    if charset.upper().replace("_", "-") in ("UTF-8", "UTF8"):
+        return F.make_valid_utf8(as_text(raw))
+    return F.decode(raw, charset)
 
 
 def prefix_bytes(text: Column, width: Column) -> Column:

@@ -60,10 +60,10 @@ def text_widths(columns: list[ColumnDef]) -> dict[str, int]:
     return {c.column_name: c.byte_width for c in columns if c.byte_width is not None}
 
 
-def repair_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+def repair_columns(df: DataFrame, columns: list[str], charset: str = "UTF-8") -> DataFrame:
     """Repaired text of the given raw columns, other columns unchanged."""
     return df.select(
-        *[repair_text(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns]
+        *[repair_text(F.col(c), charset).alias(c) if c in columns else F.col(c) for c in df.columns]
     )
 
 

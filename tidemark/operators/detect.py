@@ -210,3 +210,12 @@ def custom_query_extract(spark, spec, prev, nxt, args: dict | None = None) -> Da
     params = {"prev": prev, "next": nxt}
     params.update(args or {})
     return spark.sql(spec.query, args=params)
+
+
+def pending_count(changes_by_table: dict[str, DataFrame]) -> DataFrame:
+    """Preview counts: one ``(table_name, n_rows)`` row per change set, as one lazy union."""
+    frames = [
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+        for name, df in changes_by_table.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -119,3 +119,12 @@ def log_rows(marks: DataFrame, run_id: int, clock: dt.datetime) -> DataFrame:
         ntz(clock).alias("date_created"),
         F.lit(run_id).cast("bigint").alias("run_id"),
     )
+
+
+def watermark_log(log_table, marks: DataFrame, run_id: int, run_ts: dt.datetime) -> None:
+    """Append one table's next cursors to the history in a single-file write.
+
+    ``marks`` holds ``(table_name, name, value)`` rows of one table; they are
+    stamped with the run clock and run id and become visible together.
+    """
+    log_table.append(log_rows(marks, run_id, run_ts), single_file=True)

@@ -41,7 +41,7 @@ from tidemark.operators.clean import (
     reject_rows,
     text_widths,
 )
-from tidemark.operators.detect import custom_query_extract, detect_changes
+from tidemark.operators.detect import custom_query_extract, detect_changes, pending_count
 from tidemark.plans.cursors import (
     RunPlan,
     edge_key_sets,
@@ -305,9 +305,8 @@ def append_audit(auditlog, rows: DataFrame) -> None:
 def commit_cursors(spark: SparkSession, keylog, plan: RunPlan, run_id: int, clock: dt.datetime) -> None:
     """Append a table's next cursors in one single-file write, so they appear together."""
     rows = plan.commit_rows()
-    if not rows:
-        return
-    keylog.append(marks.log_rows(marks.marks_frame(spark, rows), run_id, clock), single_file=True)
+    if rows:
+        marks.watermark_log(keylog, marks.marks_frame(spark, rows), run_id, clock)
 
 
 def selected_tables(config: SyncConfig, only: str | None) -> list[str]:
@@ -387,16 +386,12 @@ def pending_counts(
     """
     names = [t.table_name for t in config.tables]
     snap = read_snapshot(config, sources, keylog, names)
-    frames = []
+    changes = {}
     for name in names:
         spec = config.table(name)
         plan = plan_for(config, spec, snap, clock)
-        changes = changes_for(spark, spec, plan, sources, snap.kinds.get(name), snap.cursors.get(name, {}))
-        frames.append(changes.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        changes[name] = changes_for(spark, spec, plan, sources, snap.kinds.get(name), snap.cursors.get(name, {}))
+    return pending_count(changes)
 
 
 def next_cursor_rows(
