@@ -84,3 +84,13 @@ def test_failed_write_attempt_does_not_block_the_next(spark, tmp_store):
     assert t.version() == 1 and t.read().count() == 1
     t.replace(spark.createDataFrame([(2, "y", 2, D(2024, 1, 1))], DEST))
     assert t.version() == 2 and _rows(t.read(), ["k"]) == [(2,)]
+
+
+def test_merge_statement():
+    from tidemark.sources.sinks import merge_statement
+
+    assert merge_statement("dw.p", "dw.p_merge", "k", ["k", "a"]) == (
+        "MERGE INTO dw.p t USING dw.p_merge s ON (t.k = s.k) WHEN MATCHED THEN UPDATE SET a = s.a "
+        "WHEN NOT MATCHED THEN INSERT (k, a) VALUES (s.k, s.a)"
+    )
+    assert "UPDATE" not in merge_statement("t", "s", "k", ["k"])

@@ -131,6 +131,20 @@ def merge_in_place(changes: DataFrame, table: str, key: str, fill: dict[str, Col
     writer.whenNotMatched().insert(insert).merge()
 
 
+def merge_statement(table: str, staging: str, key: str, columns: list[str]) -> str:
+    """Portable ``MERGE`` of a staging table into ``table`` on ``key``.
+
+    Matched rows take every staged column; a key-only table only inserts.
+    """
+    others = [c for c in columns if c != key]
+    update = f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{c} = s.{c}' for c in others)} " if others else ""
+    return (
+        f"MERGE INTO {table} t USING {staging} s ON (t.{key} = s.{key}) "
+        + update
+        + f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({', '.join('s.' + c for c in columns)})"
+    )
+
+
 @dataclass(frozen=True)
 class JdbcDestination:
     """A destination table in a database reached over JDBC."""
@@ -167,11 +181,7 @@ class JdbcDestination:
         self._writer(changes.observe(obs, F.count(F.lit(1)).alias("n")), staging, "overwrite").save()
         cols = changes.columns
         others = [c for c in cols if c != key]
-        sql = (
-            f"MERGE INTO {self.table} t USING {staging} s ON t.{key} = s.{key} "
-            + (f"WHEN MATCHED THEN UPDATE SET {', '.join(f't.{c} = s.{c}' for c in others)} " if others else "")
-            + f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})"
-        )
+        sql = merge_statement(self.table, staging, key, cols)
         jvm = spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
