@@ -94,3 +94,36 @@ def test_merge_statement():
         "WHEN NOT MATCHED THEN INSERT (k, a) VALUES (s.k, s.a)"
     )
     assert "UPDATE" not in merge_statement("t", "s", "k", ["k"])
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_store):
+    bucket = F.floor(F.col("k") / F.lit(10))
+    t = ParquetTable(spark, f"{tmp_store}/b", bucket)
+    t.replace(spark.createDataFrame([(1, "a", 1, D(2024, 1, 1)), (15, "b", 1, D(2024, 1, 1)), (25, "c", 1, D(2024, 1, 1))], DEST))
+    before = dict(t._manifest(t.version()))
+    changes = spark.createDataFrame([(15, "B"), (17, "new")], "k bigint, a string")
+    n = merge_load(changes, t, "k", {"loaded": F.lit(D(2025, 1, 1)).cast("timestamp_ntz")})
+    after = dict(t._manifest(t.version()))
+    assert n == 2
+    assert after["0"] == before["0"] and after["2"] == before["2"] and after["1"] != before["1"]
+    assert _rows(t.read()) == sorted(
+        [(1, "a", 1, D(2024, 1, 1)), (15, "B", 1, D(2024, 1, 1)), (17, "new", None, D(2025, 1, 1)), (25, "c", 1, D(2024, 1, 1))],
+        key=repr,
+    )
+    assert _rows(t.read({"1"}), ["k"]) == [(15,), (17,)]
+
+
+def test_bucketed_table_from_unbucketed_version(spark, tmp_store):
+    plain = ParquetTable(spark, f"{tmp_store}/p")
+    plain.replace(spark.createDataFrame([(1, "a", 1, D(2024, 1, 1)), (25, "c", 1, D(2024, 1, 1))], DEST))
+    t = ParquetTable(spark, f"{tmp_store}/p", F.floor(F.col("k") / F.lit(10)))
+    merge_load(spark.createDataFrame([(2, "x")], "k bigint, a string"), t, "k")
+    assert _rows(t.read(), ["k", "a"]) == [(1, "a"), (2, "x"), (25, "c")]
+    t.append(spark.createDataFrame([(40, "z", 1, D(2024, 1, 1))], DEST))
+    assert _rows(t.read(), ["k"]) == [(1,), (2,), (25,), (40,)]
+
+
+def test_empty_bucketed_table_keeps_its_schema(spark, tmp_store):
+    t = ParquetTable(spark, f"{tmp_store}/e", F.floor(F.col("k") / F.lit(10)))
+    t.replace(spark.createDataFrame([], DEST))
+    assert t.read().count() == 0 and t.read().columns == ["k", "a", "b", "loaded"]

@@ -60,3 +60,26 @@ def test_related_parents_first_mark(spark, tmp_path):
     jobs.related_parents(spark, src, parents, table, str(tmp_path / "ckpt"))
     got = {(r.person_id, r.first_marked_at) for r in table.read().collect()}
     assert got == {(17, D(2023, 12, 1)), (18, D(2024, 2, 1))}
+
+
+def test_bucketed_current_table_rewrites_touched_buckets(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    src = str(tmp_path / "landing")
+    schema = "invoice_id bigint, amount bigint, run_id bigint, loaded_at timestamp_ntz"
+    spark.createDataFrame([(1, 10, 1, D(2024, 1, 1)), (25, 20, 1, D(2024, 1, 1))], schema).write.parquet(src)
+    table = ParquetTable(spark, str(tmp_path / "current"), F.floor(F.col("invoice_id") / F.lit(10)))
+    ckpt = str(tmp_path / "ckpt")
+    jobs.current_table(spark, src, table, ["invoice_id"], ["run_id", "loaded_at"], ckpt)
+    first = dict(table._manifest(table.version()))
+    # a newer version of invoice 1 and a late older version of invoice 25
+    spark.createDataFrame([(1, 11, 2, D(2024, 1, 2)), (25, 5, 0, D(2023, 1, 1))], schema).write.mode("append").parquet(src)
+    jobs.current_table(spark, src, table, ["invoice_id"], ["run_id", "loaded_at"], ckpt)
+    got = {(r.invoice_id, r.amount) for r in table.read().collect()}
+    assert got == {(1, 11), (25, 20)}
+    spark.createDataFrame([(3, 7, 3, D(2024, 1, 3))], schema).write.mode("append").parquet(src)
+    before = dict(table._manifest(table.version()))
+    jobs.current_table(spark, src, table, ["invoice_id"], ["run_id", "loaded_at"], ckpt)
+    after = dict(table._manifest(table.version()))
+    assert after["2"] == before["2"] and after["0"] != before["0"]
+    assert first.keys() == after.keys()

@@ -33,6 +33,9 @@ from tidemark.spec import SyncConfig, load_config
 CLOCK = dt.datetime(2025, 1, 1)
 PERSON, PERSON_NAME, INVOICE = "db1.person", "db1.person_name", "db2.invoice"
 DESTINATIONS = {PERSON: "dw_person", INVOICE: "invoice_landing", PERSON_NAME: "person_name_landing"}
+# Upsert destinations are bucketed by key range, so an upsert rewrites only
+# the key ranges its changes fall in: new keys land in the newest ranges.
+BUCKETS = {"dw_person": ("person_id", 1_000_000)}
 
 
 @dataclass
@@ -44,7 +47,11 @@ class Deployment:
     store_root: str
 
     def table(self, name: str) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.store_root.rstrip('/')}/{name}")
+        bucket = None
+        if name in BUCKETS:
+            key, span = BUCKETS[name]
+            bucket = F.floor(F.col(key) / F.lit(span))
+        return ParquetTable(self.spark, f"{self.store_root.rstrip('/')}/{name}", bucket)
 
     @property
     def state(self) -> State:

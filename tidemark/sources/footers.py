@@ -27,13 +27,14 @@ def _footer_session(spark: SparkSession) -> SparkSession:
     return child
 
 
-def column_extremes(spark: SparkSession, path: str, fallback: DataFrame, mins=(), maxes=()) -> dict:
-    """``{"min_<c>": .., "max_<c>": ..}`` for the given integer columns of a Parquet path."""
+def column_extremes(spark: SparkSession, path, fallback: DataFrame, mins=(), maxes=()) -> dict:
+    """``{"min_<c>": .., "max_<c>": ..}`` for the given integer columns of a Parquet path (or paths)."""
     aggs = [F.min(c).alias(f"min_{c}") for c in mins] + [F.max(c).alias(f"max_{c}") for c in maxes]
     schema = fallback.schema
     if all(isinstance(schema[c].dataType, FOOTER_TYPES) for c in (*mins, *maxes)):
         try:
-            return _footer_session(spark).read.parquet(path).agg(*aggs).first().asDict()
+            paths = [path] if isinstance(path, str) else list(path)
+            return _footer_session(spark).read.parquet(*paths).agg(*aggs).first().asDict()
         except Exception:
             pass
     return fallback.agg(*aggs).first().asDict()

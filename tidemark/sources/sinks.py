@@ -104,13 +104,20 @@ def merge_load(changes: DataFrame, dest, key: str, fill: dict[str, Column] | Non
     example the load time).  Returns the number of changes applied.  A catalog
     table whose format supports row-level operations is merged in place
     (``DataFrame.mergeInto``), rewriting only the files that hold matched
-    keys; other destinations are rewritten as a new version.
+    keys; a bucketed ``ParquetTable`` rewrites only the buckets the changes
+    fall in; other destinations are rewritten as a new version.
     """
     ensure_unique_keys(changes, key)
     obs = Observation("merge_load")
     counted = changes.observe(obs, F.count(F.lit(1)).alias("n"))
     if getattr(dest, "row_level", False):
         merge_in_place(counted, dest.name, key, fill)
+    elif getattr(dest, "bucketed", False) and dest.exists():
+        # Only the buckets holding changed keys are read and rewritten.
+        touched = dest.bucket_values(changes)
+        if not touched:
+            return 0
+        dest.replace_buckets(merged_rows(dest.read(touched), counted, key, fill), touched)
     else:
         dest.replace(merged_rows(dest.read(), counted, key, fill))
     return int(obs.get["n"])

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 class _Fs:
@@ -64,14 +64,32 @@ class _Fs:
 
 
 class ParquetTable:
-    def __init__(self, spark: SparkSession, path: str):
+    """A versioned Parquet table; optionally bucketed so upserts rewrite only touched buckets.
+
+    A version's commit marker is a manifest: one line per data folder, each
+    line ``<bucket>\t<folder>`` (an empty bucket for an unbucketed table).
+    With ``bucket`` (a column expression over the table's columns, such as
+    ``floor(key / span)`` or ``pmod(xxhash64(key), n)``), every write is
+    partitioned by bucket, and ``replace_buckets`` publishes a version in
+    which only the written buckets point at new folders; all other buckets
+    keep their files.  The same expression must be used for every write.
+    """
+
+    BUCKET = "tidemark_bucket"
+
+    def __init__(self, spark: SparkSession, path: str, bucket: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.bucket = bucket
         self._fs = _Fs(spark, self.path)
 
     def __repr__(self) -> str:
         return f"ParquetTable({self.path!r})"
 
+    @property
+    def bucketed(self) -> bool:
+        return self.bucket is not None
+
     @property
     def _commits(self) -> str:
         return f"{self.path}/_commits"
@@ -80,8 +98,29 @@ class ParquetTable:
         names = [n for n in self._fs.list_names(self._commits) if n.isdigit()]
         return max(int(n) for n in names) if names else None
 
+    def _manifest(self, version: int) -> list[tuple[str, str]]:
+        text = self._fs.read_text(f"{self._commits}/{version:08d}")
+        out = []
+        for line in text.splitlines():
+            if not line.strip():
+                continue
+            bucket, _, folder = line.rpartition("\t")
+            out.append((bucket, folder.strip()))
+        return out
+
+    def _folders(self, version: int, buckets: set[str] | None = None) -> list[str]:
+        return [
+            f"{self.path}/{folder}"
+            for b, folder in self._manifest(version)
+            if buckets is None or b == "" or b in buckets
+        ]
+
     def _folder(self, version: int) -> str:
-        return f"{self.path}/{self._fs.read_text(f'{self._commits}/{version:08d}').strip()}"
+        """The single data folder of an unbucketed version."""
+        folders = self._folders(version)
+        if len(folders) != 1:
+            raise ValueError(f"{self.path} version {version} has {len(folders)} folders")
+        return folders[0]
 
     def exists(self) -> bool:
         return self.version() is not None
@@ -93,39 +132,84 @@ class ParquetTable:
         v = self.version()
         if v is None:
             return None
-        return column_extremes(self.spark, self._folder(v), self.read(), maxes=(column,))[f"max_{column}"]
+        return column_extremes(self.spark, self._folders(v), self.read(), maxes=(column,))[f"max_{column}"]
 
-    def read(self) -> DataFrame:
+    def read(self, buckets: set[str] | None = None) -> DataFrame:
+        """The current version; with ``buckets``, only the rows of those buckets."""
         v = self.version()
         if v is None:
             raise FileNotFoundError(f"{self.path} has no committed version")
-        return self.spark.read.parquet(self._folder(v))
+        return self.spark.read.parquet(*self._folders(v, buckets))
 
-    def replace(self, df: DataFrame, single_file: bool = False) -> int:
-        """Write ``df`` as the next version and publish it; returns the version."""
-        v = (self.version() or 0) + 1
+    def bucket_values(self, df: DataFrame) -> set[str]:
+        """The buckets the rows of ``df`` fall in (a set bounded by the bucketing)."""
+        return {str(r[0]) for r in df.select(self.bucket.alias(self.BUCKET)).distinct().collect()}
+
+    def _write(self, df: DataFrame, single_file: bool) -> tuple[str, list[tuple[str, str]]]:
         attempt = uuid.uuid4().hex
-        folder = f"v{v:08d}-{attempt}"
+        folder = f"v{(self.version() or 0) + 1:08d}-{attempt}"
         out = df.coalesce(1) if single_file else df
-        out.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        if not self.bucketed:
+            out.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+            return attempt, [("", folder)]
+        # Every bucketed version keeps an empty schema folder, so a table
+        # whose buckets are all empty can still be read.
+        self.spark.createDataFrame([], df.schema).write.mode("errorifexists").parquet(f"{self.path}/{folder}/schema")
+        out.withColumn(self.BUCKET, self.bucket).write.partitionBy(self.BUCKET).mode("errorifexists").parquet(
+            f"{self.path}/{folder}/data"
+        )
+        entries = [("", f"{folder}/schema")]
+        prefix = f"{self.BUCKET}="
+        for name in self._fs.list_names(f"{self.path}/{folder}/data"):
+            if name.startswith(prefix):
+                entries.append((name[len(prefix):], f"{folder}/data/{name}"))
+        return attempt, entries
+
+    def _publish(self, attempt: str, entries: list[tuple[str, str]]) -> int:
+        v = (self.version() or 0) + 1
         self._fs.mkdirs(self._commits)
         tmp = f"{self._commits}/_pending-{attempt}"
-        self._fs.write_text(tmp, folder)
+        self._fs.write_text(tmp, "".join(f"{b}\t{f}\n" for b, f in entries))
         if not self._fs.publish(tmp, f"{self._commits}/{v:08d}"):
             raise RuntimeError(f"{self.path}: version {v} was committed by another writer")
         return v
 
+    def replace(self, df: DataFrame, single_file: bool = False) -> int:
+        """Write ``df`` as the next version and publish it; returns the version."""
+        attempt, entries = self._write(df, single_file)
+        return self._publish(attempt, entries)
+
     create = replace
 
+    def replace_buckets(self, df: DataFrame, buckets: set[str]) -> int:
+        """Publish a version where ``buckets`` hold exactly the rows of ``df``.
+
+        ``df`` must hold only rows of those buckets; every other bucket keeps
+        its current files.
+        """
+        if not self.bucketed:
+            raise ValueError(f"{self.path} is not bucketed")
+        current = self._manifest(self.version()) if self.exists() else []
+        attempt, written = self._write(df, False)
+        kept = [(b, f) for b, f in current if b != "" and b not in buckets]
+        return self._publish(attempt, written + kept)
+
     def append(self, df: DataFrame, single_file: bool = False) -> None:
-        """Add ``df`` to the current version (creating the table if needed).
+        """Add ``df`` to the table (creating it if needed).
 
-        With ``single_file`` the rows land in one file, so they become visible
-        together.
+        An unbucketed table receives new files in its current version
+        (Spark's committer makes them appear at job commit; with
+        ``single_file`` the rows land in one file).  A bucketed table
+        publishes a version that adds the new bucket folders.
         """
         if not self.exists():
             self.replace(df, single_file)
             return
+        if self.bucketed:
+            attempt, written = self._write(df, single_file)
+            current = [(b, f) for b, f in self._manifest(self.version()) if b != ""]
+            self._publish(attempt, written + current)
+            return
         out = df.coalesce(1) if single_file else df
         out.write.mode("append").parquet(self._folder(self.version()))
 

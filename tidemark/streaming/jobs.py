@@ -69,9 +69,17 @@ def _upsert_latest(table: ParquetTable, keys: list[str], order: list[str]) -> Ca
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         winners = latest_per_key(batch, keys, order)
-        if table.exists():
-            winners = latest_per_key(table.read().unionByName(winners), keys, order)
-        table.replace(winners)
+        if not table.exists():
+            table.replace(winners)
+        elif table.bucketed:
+            # Only the buckets this batch touches are read and rewritten.
+            winners = winners.checkpoint(eager=True)
+            touched = table.bucket_values(winners)
+            if touched:
+                merged = latest_per_key(table.read(touched).unionByName(winners), keys, order)
+                table.replace_buckets(merged, touched)
+        else:
+            table.replace(latest_per_key(table.read().unionByName(winners), keys, order))
 
     return merge
 
@@ -185,10 +193,14 @@ def stream_keylog_current(spark: SparkSession, root: str, store_root: str | None
     return table.read()
 
 
-def stream_landing_upsert(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Maintain the current image of each invoice from the landing table read as a stream."""
+def stream_landing_upsert(spark: SparkSession, root: str, store_root: str | None = None, span: int = 1_000_000) -> DataFrame:
+    """Maintain the current image of each invoice from the landing table read as a stream.
+
+    The current table is bucketed by invoice key range (``span`` keys per
+    bucket), so each micro-batch rewrites only the ranges it touches.
+    """
     base = _root_dirs(spark, store_root)
-    table = ParquetTable(spark, f"{base}/invoice_current")
+    table = ParquetTable(spark, f"{base}/invoice_current", F.floor(F.col("invoice_id") / F.lit(span)))
     current_table(
         spark, Warehouse(spark, root).path("invoice_landing"), table, ["invoice_id"], ["run_id", "loaded_at"],
         f"{base}/_checkpoints/invoice_current",
