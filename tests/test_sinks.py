@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.sources.sinks import DuplicateKeyError, append_load, merge_load
-from tidemark.sources.tables import ParquetTable
+from tidemark.sources.tables import ParquetTable, key_range_bucket
 
 D = dt.datetime
 DEST = "k bigint, a string, b bigint, loaded timestamp_ntz"
@@ -127,3 +127,23 @@ def test_empty_bucketed_table_keeps_its_schema(spark, tmp_store):
     t = ParquetTable(spark, f"{tmp_store}/e", F.floor(F.col("k") / F.lit(10)))
     t.replace(spark.createDataFrame([], DEST))
     assert t.read().count() == 0 and t.read().columns == ["k", "a", "b", "loaded"]
+
+
+def test_key_range_bucket_is_exact_for_large_keys(spark):
+    big = 2**62 + 1
+    rows = spark.createDataFrame([(big,), (big - 2,), (9,), (10,), (-1,)], "k bigint")
+    got = [r[0] for r in rows.select(key_range_bucket("k", 10)).collect()]
+    assert got == [big // 10, (big - 2) // 10, 0, 1, 0]
+
+
+def test_bucketed_write_makes_few_files_per_bucket(spark, tmp_store):
+    import os
+
+    t = ParquetTable(spark, f"{tmp_store}/f", key_range_bucket("k", 100))
+    rows = spark.range(0, 400, numPartitions=8).selectExpr("id as k", "cast(id as string) as a", "id as b", "timestamp_ntz'2024-01-01' as loaded")
+    t.replace(rows.repartition(8, "a"))
+    for bucket, folder in t._manifest(t.version()):
+        if bucket:
+            files = [n for n in os.listdir(f"{tmp_store}/f/{folder}") if n.endswith(".parquet")]
+            assert 1 <= len(files) <= 2, (bucket, files)
+    assert t.read().count() == 400

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import sync
 from tidemark.plans.sync import State, Target, fill_columns, loaded_at_clock, run_id_value
-from tidemark.sources.tables import ParquetTable
+from tidemark.sources.tables import ParquetTable, key_range_bucket
 from tidemark.sources.warehouse import Warehouse
 from tidemark.spec import SyncConfig, load_config
 
@@ -47,10 +47,7 @@ class Deployment:
     store_root: str
 
     def table(self, name: str) -> ParquetTable:
-        bucket = None
-        if name in BUCKETS:
-            key, span = BUCKETS[name]
-            bucket = F.floor(F.col(key) / F.lit(span))
+        bucket = key_range_bucket(*BUCKETS[name]) if name in BUCKETS else None
         return ParquetTable(self.spark, f"{self.store_root.rstrip('/')}/{name}", bucket)
 
     @property

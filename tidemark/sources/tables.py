@@ -17,6 +17,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def key_range_bucket(key: str, span: int) -> Column:
+    """Bucket of an integer key: ``key div span`` (exact integer division for any bigint)."""
+    return F.expr(f"`{key}` div {int(span)}")
 
 
 class _Fs:
@@ -69,8 +75,8 @@ class ParquetTable:
     A version's commit marker is a manifest: one line per data folder, each
     line ``<bucket>\t<folder>`` (an empty bucket for an unbucketed table).
     With ``bucket`` (a column expression over the table's columns, such as
-    ``floor(key / span)`` or ``pmod(xxhash64(key), n)``), every write is
-    partitioned by bucket, and ``replace_buckets`` publishes a version in
+    ``key_range_bucket(key, span)`` or ``pmod(xxhash64(key), n)``), every
+    write is rebalanced and partitioned by bucket, and ``replace_buckets`` publishes a version in
     which only the written buckets point at new folders; all other buckets
     keep their files.  The same expression must be used for every write.
     """
@@ -155,9 +161,13 @@ class ParquetTable:
         # Every bucketed version keeps an empty schema folder, so a table
         # whose buckets are all empty can still be read.
         self.spark.createDataFrame([], df.schema).write.mode("errorifexists").parquet(f"{self.path}/{folder}/schema")
-        out.withColumn(self.BUCKET, self.bucket).write.partitionBy(self.BUCKET).mode("errorifexists").parquet(
-            f"{self.path}/{folder}/data"
-        )
+        # Rebalancing by bucket sends each bucket to few tasks (adaptive
+        # execution splits a large bucket and merges small ones), so a write
+        # makes about one file per bucket rather than one per task and bucket.
+        rows = out.withColumn(self.BUCKET, self.bucket)
+        if not single_file:
+            rows = rows.hint("rebalance", self.BUCKET)
+        rows.write.partitionBy(self.BUCKET).mode("errorifexists").parquet(f"{self.path}/{folder}/data")
         entries = [("", f"{folder}/schema")]
         prefix = f"{self.BUCKET}="
         for name in self._fs.list_names(f"{self.path}/{folder}/data"):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.compact import latest_per_key
-from tidemark.sources.tables import ParquetTable, _Fs, work_root
+from tidemark.sources.tables import ParquetTable, _Fs, key_range_bucket, work_root
 from tidemark.sources.warehouse import Warehouse
 
 
@@ -200,7 +200,7 @@ def stream_landing_upsert(spark: SparkSession, root: str, store_root: str | None
     bucket), so each micro-batch rewrites only the ranges it touches.
     """
     base = _root_dirs(spark, store_root)
-    table = ParquetTable(spark, f"{base}/invoice_current", F.floor(F.col("invoice_id") / F.lit(span)))
+    table = ParquetTable(spark, f"{base}/invoice_current", key_range_bucket("invoice_id", span))
     current_table(
         spark, Warehouse(spark, root).path("invoice_landing"), table, ["invoice_id"], ["run_id", "loaded_at"],
         f"{base}/_checkpoints/invoice_current",
