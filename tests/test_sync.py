@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.clean import RejectLimitExceeded
-from tidemark.plans import runs
+from tidemark.operators.clean import RejectLimitExceeded, quarantine_summary
+from tidemark.plans import reports, runs
 from tidemark.sources.tables import ParquetTable
 
 D = dt.datetime
@@ -107,6 +107,36 @@ def test_rejects_reach_the_limit_and_nothing_changes(spark, tmp_path):
     assert _ids(out) == [9]
     q = ParquetTable(spark, f"{store}/quarantine").read()
     assert sorted(r.key_value for r in q.collect()) == [0, 1, 2]
+    report = [r.asDict() for r in reports.quarantine_report(spark, store).collect()]
+    assert report == [
+        {
+            "table_name": "db1.person", "column_name": "name", "run_id": 1, "quarantined_at": D(2025, 1, 1),
+            "n_rows": 3, "n_keys": 3, "min_byte_length": 12, "max_byte_length": 12, "byte_width": 6,
+            "max_excess_bytes": 6,
+        }
+    ]
+
+
+def test_quarantine_summary_counts_repeated_keys_once(spark):
+    rows = [
+        ("t", 1, "name", 9, 6, D(2025, 1, 1), 1),
+        ("t", 1, "name", 9, 6, D(2025, 1, 1), 1),
+        ("t", 2, "name", 7, 6, D(2025, 1, 2), 1),
+        ("t", None, "notes", 5, 4, D(2025, 1, 1), 1),
+        ("t", 3, "name", 8, 6, D(2025, 2, 1), 2),
+    ]
+    q = spark.createDataFrame(rows, reports.QUARANTINE_SCHEMA)
+    got = {(r.column_name, r.run_id): (r.n_rows, r.n_keys, r.min_byte_length, r.max_excess_bytes, r.quarantined_at)
+           for r in quarantine_summary(q).collect()}
+    assert got == {
+        ("name", 1): (3, 2, 7, 3, D(2025, 1, 1)),
+        ("notes", 1): (1, 0, 5, 1, D(2025, 1, 1)),
+        ("name", 2): (1, 1, 8, 2, D(2025, 2, 1)),
+    }
+
+
+def test_quarantine_report_of_a_store_without_rejects(spark, tmp_path):
+    assert reports.quarantine_report(spark, str(tmp_path / "empty")).count() == 0
 
 
 def test_repaired_names_are_fitted(spark, tmp_path):

@@ -135,6 +135,27 @@ def quarantine_rows(rejected: DataFrame, key: str) -> DataFrame:
     )
 
 
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Per table, failing column and run: how many rows were quarantined and how wide they were.
+
+    Reads a sync's quarantine table (``table_name``, ``key_value``,
+    ``column_name``, ``byte_length``, ``byte_width``, ``date_created``,
+    ``run_id``).  ``n_keys`` counts distinct keys, so a replayed run's
+    repeated rejects count once there; ``max_excess_bytes`` is how far the
+    widest value overshoots its column.  One partial aggregate per task, then
+    one shuffle on the group columns.
+    """
+    return quarantine.groupBy("table_name", "column_name", "run_id").agg(
+        F.min("date_created").alias("quarantined_at"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("key_value").alias("n_keys"),
+        F.min("byte_length").alias("min_byte_length"),
+        F.max("byte_length").alias("max_byte_length"),
+        F.max("byte_width").alias("byte_width"),
+        F.max(F.col("byte_length") - F.col("byte_width")).alias("max_excess_bytes"),
+    )
+
+
 def enforce_reject_limit(table: str, n_rejected: int, limit: int | None) -> None:
     """Fail the load when the reject count reaches ``limit`` (so ``limit - 1`` are tolerated)."""
     if limit is not None and n_rejected >= limit:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.bounds import ntz
 from tidemark.functions import text as textfn
 from tidemark.operators import marks
-from tidemark.operators.clean import catalog_columns, fit_columns, quarantine_rows
+from tidemark.operators.clean import catalog_columns, fit_columns, quarantine_rows, quarantine_summary
 from tidemark.operators.clean import reject_rows as split_rejects
 from tidemark.operators.clean import text_repair_summary as summary
 from tidemark.operators.compact import exact_dedup, latest_per_key, null_safe_equal, repeats_of_previous, value_drops
@@ -73,6 +73,23 @@ def reject_rows(spark: SparkSession, root: str, store_root: str | None = None) -
     return table.read()
 
 
+QUARANTINE_SCHEMA = (
+    "table_name string, key_value bigint, column_name string, byte_length int, byte_width int, "
+    "date_created timestamp_ntz, run_id bigint"
+)
+
+
+def quarantine_report(spark: SparkSession, store_root: str) -> DataFrame:
+    """Rejected rows per table, failing column and run, from the quarantine a sync keeps in ``store_root``.
+
+    A store whose syncs never rejected a row has no quarantine table; the
+    report is then empty.
+    """
+    table = ParquetTable(spark, f"{store_root.rstrip('/')}/quarantine")
+    rows = table.read() if table.exists() else spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return quarantine_summary(rows)
+
+
 def text_repair_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per text column of ``db1.person``: repaired, shortened, nulled, over-width counts."""
     wh = Warehouse(spark, root)
