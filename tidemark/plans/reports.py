@@ -287,7 +287,9 @@ def source_quality_checks(spark: SparkSession, root: str, clock: dt.datetime = C
             out = out.unionByName(orphan)
         return out
 
-    fk_null = lambda col: [("null_fk", F.count(F.when(F.col(col).isNull(), 1)))]
+    def fk_null(col):
+        return [("null_fk", F.count(F.when(F.col(col).isNull(), 1)))]
+
     return (
         rows(PERSON, person, update_checks(person))
         .unionByName(rows(INVOICE, invoice, update_checks(invoice) + fk_null("customer_id"), "customer_id"))
