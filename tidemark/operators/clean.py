@@ -44,12 +44,10 @@ def catalog_columns(source_columns: DataFrame, table: str) -> list[ColumnDef]:
     The catalog has one row per source column, so it is read on the driver.
     Repeated catalog rows (copies) collapse to one.
     """
-    rows = (
-        source_columns.where(F.col("table_name") == table)
-        .dropDuplicates(["column_name"])
-        .orderBy("ordinal")
-        .collect()
-    )
+    first: dict = {}
+    for r in source_columns.where(F.col("table_name") == table).collect():
+        first.setdefault(r["column_name"], r)
+    rows = sorted(first.values(), key=lambda r: (r["ordinal"] is not None, r["ordinal"] or 0))
     return [
         ColumnDef(r["column_name"], r["ordinal"], r["data_type"], r["byte_width"], r["is_nullable"])
         for r in rows

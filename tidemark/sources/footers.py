@@ -19,10 +19,20 @@ from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 FOOTER_TYPES = (ByteType, ShortType, IntegerType, LongType)
 
 
+# One child session per user session (kept with its parent, so the key is
+# never reused); a new session's first query pays for setting up its state.
+_CHILDREN: dict[int, tuple[SparkSession, SparkSession]] = {}
+
+
 def _footer_session(spark: SparkSession) -> SparkSession:
-    child = spark.newSession()
-    child.conf.set("spark.sql.parquet.aggregatePushdown", "true")
     v1 = [s for s in spark.conf.get("spark.sql.sources.useV1SourceList", "").split(",") if s and s.strip() != "parquet"]
+    known = _CHILDREN.get(id(spark))
+    if known is not None and known[0] is spark:
+        child = known[1]
+    else:
+        child = spark.newSession()
+        child.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        _CHILDREN[id(spark)] = (spark, child)
     child.conf.set("spark.sql.sources.useV1SourceList", ",".join(v1))
     return child
 
@@ -34,7 +44,8 @@ def column_extremes(spark: SparkSession, path, fallback: DataFrame, mins=(), max
     if all(isinstance(schema[c].dataType, FOOTER_TYPES) for c in (*mins, *maxes)):
         try:
             paths = [path] if isinstance(path, str) else list(path)
-            return _footer_session(spark).read.parquet(*paths).agg(*aggs).first().asDict()
+            reader = _footer_session(spark).read.schema(schema)
+            return reader.parquet(*paths).agg(*aggs).first().asDict()
         except Exception:
             pass
     return fallback.agg(*aggs).first().asDict()

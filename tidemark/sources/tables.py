@@ -69,6 +69,10 @@ class _Fs:
         self.fs.mkdirs(self.path(p))
 
 
+# Schemas of table versions already read, keyed by path, version and folders.
+_SCHEMAS: dict[tuple, object] = {}
+
+
 class ParquetTable:
     """A versioned Parquet table; optionally bucketed so upserts rewrite only touched buckets.
 
@@ -145,7 +149,18 @@ class ParquetTable:
         v = self.version()
         if v is None:
             raise FileNotFoundError(f"{self.path} has no committed version")
-        return self.spark.read.parquet(*self._folders(v, buckets))
+        # A version's schema never changes (appends are aligned to it), and its
+        # folder names are unique per write attempt, so the schema inferred
+        # once is reused for every later read of that version.
+        version_key = (self.path, v, tuple(self._folders(v)))
+        schema = _SCHEMAS.get(version_key)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        df = reader.parquet(*self._folders(v, buckets))
+        if schema is None:
+            if len(_SCHEMAS) >= 1024:
+                _SCHEMAS.pop(next(iter(_SCHEMAS)))
+            _SCHEMAS[version_key] = df.schema
+        return df
 
     def bucket_values(self, df: DataFrame) -> set[str]:
         """The buckets the rows of ``df`` fall in (a set bounded by the bucketing)."""

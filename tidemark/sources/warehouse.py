@@ -23,6 +23,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.names = dict(names or {})
         self._folders: dict[str, bool] = {}
+        # Schemas are inferred once per table and warehouse object; files are
+        # still listed on every read, so new source rows are always seen.
+        self._schemas: dict[str, object] = {}
 
     def path(self, name: str) -> str:
         physical = self.names.get(name, bare_name(name))
@@ -40,7 +43,13 @@ class Warehouse:
         return _Fs(self.spark, self.root).exists(self.path(name))
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        path = self.path(name)
+        schema = self._schemas.get(path)
+        if schema is not None:
+            return self.spark.read.schema(schema).parquet(path)
+        df = self.spark.read.parquet(path)
+        self._schemas[path] = df.schema
+        return df
 
     def key_bounds(self, name: str, key: str, version: str | None = None) -> dict:
         """``min_key``, ``max_key`` and ``max_version``, from footer statistics where possible."""

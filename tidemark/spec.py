@@ -80,6 +80,11 @@ class SyncConfig:
         ]
 
 
+def _sorted_rows(df, column: str) -> list:
+    """All rows of a small configuration table, ordered by ``column`` (NULL first) on the driver."""
+    return sorted(df.collect(), key=lambda r: (r[column] is not None, r[column] or ""))
+
+
 def load_config(table_defs: DataFrame, relations: DataFrame | None = None) -> SyncConfig:
     """Build a ``SyncConfig`` from configuration tables.
 
@@ -95,7 +100,7 @@ def load_config(table_defs: DataFrame, relations: DataFrame | None = None) -> Sy
             query=r["query"],
             key_query=r["key_query"],
         )
-        for r in table_defs.orderBy("table_name").collect()
+        for r in _sorted_rows(table_defs, "table_name")
     )
     rels: tuple[Relation, ...] = ()
     if relations is not None:
@@ -108,6 +113,6 @@ def load_config(table_defs: DataFrame, relations: DataFrame | None = None) -> Sy
                 fk_columns=tuple(r["fk_columns"]) if r["fk_columns"] else None,
                 enabled=bool(r["enabled"]),
             )
-            for r in relations.orderBy("relation_name").collect()
+            for r in _sorted_rows(relations, "relation_name")
         )
     return SyncConfig(tables, rels)
