@@ -46,6 +46,55 @@ def null_safe_equal(columns: Sequence[str], left: str | None = None, right: str
     return cond
 
 
+# monotonically_increasing_id puts the partition index above bit 33.
+_PART_SHIFT = 33
+_OFFSET_MASK = (1 << _PART_SHIFT) - 1
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``df`` plus ``previous_<c>`` for each of ``columns``: the values of the row before in its group.
+
+    Rows are grouped by ``keys`` and ordered by ``order`` (NULLs first);
+    ``_has_previous`` is false for the first row of a group.  Unlike a window
+    partitioned by the keys, a group holding a large share of the rows is
+    never one task: the rows are range-partitioned and sorted on
+    ``(keys, order)`` (a hot group spans many partitions), numbered by
+    position and materialised once in the checkpoint directory, and each row
+    is joined to its predecessor on position, a unique and evenly spread
+    join key.  The first row of a partition follows the last row of the
+    nearest earlier non-empty partition; that lookup has one row per
+    partition.
+    """
+    sort_cols = [F.col(c).asc_nulls_first() for c in (*keys, *order)]
+    ranked = df.orderBy(*sort_cols).withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright(F.col("_pos"), _PART_SHIFT)
+    lasts = ranked.groupBy(part.alias("_part")).agg(F.max("_pos").alias("_last"))
+    # One row per partition: a single-task window over it is bounded by the
+    # partition count, not by the data.
+    step = lasts.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_prev_last"))
+    cur = ranked.join(F.broadcast(step), part == F.col("_part"), "left").select(
+        *df.columns,
+        F.when(F.col("_pos").bitwiseAND(F.lit(_OFFSET_MASK)) == 0, F.col("_prev_last"))
+        .otherwise(F.col("_pos") - 1)
+        .alias("_prev_pos"),
+    )
+    prev = ranked.select(
+        F.col("_pos").alias("_prev_pos"),
+        *[F.col(k).alias(f"_prev_key_{i}") for i, k in enumerate(keys)],
+        *[F.col(c).alias(f"_prev_val_{i}") for i, c in enumerate(columns)],
+    )
+    joined = cur.join(prev, "_prev_pos", "left")
+    same_group = F.col("_prev_pos").isNotNull()
+    for i, k in enumerate(keys):
+        same_group = same_group & F.col(k).eqNullSafe(F.col(f"_prev_key_{i}"))
+    same_group = F.coalesce(same_group, F.lit(False))
+    return joined.select(
+        *df.columns,
+        *[F.when(same_group, F.col(f"_prev_val_{i}")).alias(f"previous_{c}") for i, c in enumerate(columns)],
+        same_group.alias("_has_previous"),
+    )
+
+
 def repeats_of_previous(
     df: DataFrame, key: str, order: Sequence[str], compared: Sequence[str], carried: Sequence[str] = ()
 ) -> DataFrame:
@@ -56,25 +105,15 @@ def repeats_of_previous(
     the first is reported.  The output has ``key``, the ``order`` columns and
     ``previous_<c>`` for each column of ``carried``.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in (*order, *compared)])
-    prev = {c: F.lag(c).over(w) for c in compared}
-    same = F.lit(True)
+    wanted = list(dict.fromkeys([*compared, *carried]))
+    paired = with_previous(df.select(*dict.fromkeys([key, *order, *wanted])), [key], [*order, *compared], wanted)
+    same = F.col("_has_previous")
     for c in compared:
-        same = same & F.col(c).eqNullSafe(prev[c])
-    first = F.row_number().over(w) == 1
-    flagged = df.select(
-        key,
-        *order,
-        *[F.lag(c).over(w).alias(f"previous_{c}") for c in carried],
-        (~first & same).alias("_repeat"),
-    )
-    return flagged.where("_repeat").drop("_repeat")
+        same = same & F.col(c).eqNullSafe(F.col(f"previous_{c}"))
+    return paired.where(same).select(key, *order, *[F.col(f"previous_{c}") for c in carried])
 
 
 def value_drops(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Rows whose ``value`` is lower than that of the previous row of their group."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return (
-        df.withColumn("previous_" + value, F.lag(value).over(w))
-        .where(F.col(value) < F.col("previous_" + value))
-    )
+    paired = with_previous(df, keys, order, [value])
+    return paired.where(F.col(value) < F.col("previous_" + value)).drop("_has_previous")
