@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import cut
 
 UNKNOWN = "none"
-WEIGHTS = 1 << 15
+WEIGHTS = 1 << 13
 
 #: Notices by which works state a licence, by family.
 TEMPLATES = {
@@ -130,7 +130,7 @@ def fit(paragraphs: DataFrame, sample: int = 4000, precision: float = 0.99) -> t
     rows = cut(told.unionByName(ordinary).withColumn("ngrams", ngrams(words(F.col("paragraph")))))
     rows = rows.withColumn("held", F.pmod(F.xxhash64("paragraph"), F.lit(10)) < 3)
     hashing = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=WEIGHTS, binary=True)
-    model = LogisticRegression(family="multinomial", maxIter=25, regParam=0.001).fit(hashing.transform(rows.where("not held")))
+    model = LogisticRegression(family="multinomial", maxIter=15, regParam=0.001).fit(hashing.transform(rows.where("not held")))
     fitted = PipelineModel([hashing, model])
     top = F.array_max(vector_to_array("probability"))
     scored = fitted.transform(rows.where("held")).where(F.col("prediction") != families.index(UNKNOWN))
