@@ -147,3 +147,45 @@ def test_bucketed_write_makes_few_files_per_bucket(spark, tmp_store):
             files = [n for n in os.listdir(f"{tmp_store}/f/{folder}") if n.endswith(".parquet")]
             assert 1 <= len(files) <= 2, (bucket, files)
     assert t.read().count() == 400
+
+
+def test_appending_to_a_bucketed_table_keeps_rows_from_before_it_had_buckets(spark, tmp_path):
+    from tidemark.sources.tables import ParquetTable, key_range_bucket
+
+    path = str(tmp_path / "t")
+    ParquetTable(spark, path).replace(spark.range(10))
+    table = ParquetTable(spark, path, key_range_bucket("id", 4))
+    table.append(spark.range(10, 12))
+    table.append(spark.range(12, 13))
+    assert sorted(r.id for r in table.read().collect()) == list(range(13))
+
+
+def test_a_small_change_set_is_broadcast(spark, tmp_path):
+    from tidemark.sources.sinks import merged_rows
+
+    spark.range(5000).selectExpr("id", "id * 2 as v").write.parquet(f"{tmp_path}/d")
+    spark.range(3).selectExpr("id", "0L as v").write.parquet(f"{tmp_path}/c")
+    merged = merged_rows(spark.read.parquet(f"{tmp_path}/d"), spark.read.parquet(f"{tmp_path}/c"), "id")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_jdbc_adapters_ask_the_database(spark, monkeypatch):
+    from tidemark.sources import sinks
+
+    saved, ran = [], []
+
+    class Writer:
+        def save(self):
+            saved.append(True)
+
+    monkeypatch.setattr(sinks.JdbcDestination, "_writer", lambda self, df, table, mode: (saved.append((table, df.columns, mode)), Writer())[1])
+    monkeypatch.setattr(sinks.JdbcDestination, "execute", lambda self, spark, *sql: ran.extend(sql))
+    dest = sinks.JdbcDestination("jdbc:none:", "dw.person")
+    from pyspark.sql import functions as F
+
+    assert sinks.merge_load(spark.range(4), dest, "id", {"loaded": F.lit(1)}) == 4
+    staging, columns, _ = saved[0]
+    assert staging.startswith("dw.person_merge_") and columns == ["id", "loaded"]
+    assert ran[0].startswith(f"MERGE INTO dw.person t USING {staging}") and "UPDATE" not in ran[0]
+    assert ran[1] == f"DROP TABLE {staging}"

@@ -178,3 +178,66 @@ def test_sync_tables_only_and_rename(spark, tmp_path):
     report = runs.sync_all(spark, root, store, clock=D(2025, 1, 1), only="db1.person", rename="replace", schema="dw")
     got = {r.table_name: (r.dest_name, r.n_rows) for r in report.collect()}
     assert got == {"db1.person": ("dw.person", 1), "db1.person_name": ("dw.person_name", 1), "db2.invoice": ("dw.invoice", 0)}
+
+
+def test_capped_first_backfill_with_a_custom_query_loads_every_row_once(spark, tmp_path):
+    from tidemark.plans import sync
+    from tidemark.spec import SyncConfig, TableSpec
+
+    source = spark.createDataFrame([(i, "paid") for i in range(100, 880, 3)] + [(2000, "open")], "invoice_id bigint, status string")
+    spec = TableSpec(
+        "db2.invoice", "invoice_id", max_record_pull=300,
+        query="SELECT * FROM invoice WHERE invoice_id > :prev AND invoice_id <= :next",
+        key_query="SELECT max(invoice_id) AS invoice_id FROM invoice WHERE status = 'paid'",
+    )
+    config = SyncConfig([spec], [])
+    keylog = ParquetTable(spark, f"{tmp_path}/keylog")
+    keylog.replace(spark.createDataFrame([], LOG))
+    dest = ParquetTable(spark, f"{tmp_path}/dest")
+    spark.range(1).createOrReplaceTempView("invoice")
+    for _ in range(5):
+        sync.sync_table(spark, spec, config, lambda name: source, sync.Target(dest, "append"), sync.State(keylog), D(2025, 1, 1))
+    assert _ids(dest.read(), "invoice_id") == list(range(100, 880, 3))
+    last = keylog.read().agg(F.max("value")).first()[0]
+    assert last == max(range(100, 880, 3))
+    assert spark.table("invoice").columns == ["id"]
+    spark.catalog.dropTempView("invoice")
+
+
+def test_values_that_cannot_be_bound_are_quarantined(spark, tmp_path):
+    from tidemark.plans import sync
+    from tidemark.spec import SyncConfig, TableSpec
+
+    # Made-up feed: one amount is no number.
+    source = spark.createDataFrame([(1, "10.5"), (2, "ten"), (3, None)], "id bigint, amount string")
+    columns = spark.createDataFrame([("db.t", "id", 1, "NUMBER", None, False), ("db.t", "amount", 2, "VARCHAR2", None, True)],
+                                    "table_name string, column_name string, ordinal int, data_type string, byte_width int, is_nullable boolean")
+    spec = TableSpec("db.t", "id")
+    keylog, dest, rejects = (ParquetTable(spark, f"{tmp_path}/{n}") for n in ("keylog", "dest", "rejects"))
+    keylog.replace(spark.createDataFrame([], LOG))
+    dest.replace(spark.createDataFrame([], "id bigint, amount decimal(10,2)"))
+    got = sync.sync_table(spark, spec, SyncConfig([spec], []), lambda name: source, sync.Target(dest), sync.State(keylog, None, rejects), D(2025, 1, 1), columns)
+    assert (got.n_rows, got.n_rejected) == (2, 1)
+    assert _ids(dest.read(), "id") == [1, 3]
+    assert [(r.key_value, r.column_name) for r in rejects.read().collect()] == [(2, "amount")]
+
+
+def test_invoices_synced_with_all_tables_become_the_current_rows(spark, tmp_path):
+    invoices = [(i, None, None, None, "EUR", "new", dt.date(2024, 1, 1), D(2024, 1, 1), None, None) for i in (1, 2)]
+    root = build_warehouse(spark, str(tmp_path / "wh"), [person_row(1)], invoices)
+    store = new_store(spark, str(tmp_path / "store"))
+    landed = spark.createDataFrame(invoices, INVOICE).withColumn("status", F.lit("old")).withColumn("run_id", F.lit(900).cast("bigint")).withColumn("loaded_at", F.lit(D(2024, 5, 1)).cast("timestamp_ntz"))
+    landing = ParquetTable(spark, f"{store}/invoice_landing")
+    landing.replace(landed)
+    runs.sync_all(spark, root, store, clock=D(2025, 1, 1))
+    latest = landing.read().groupBy("invoice_id").agg(F.max_by("status", "run_id").alias("status"))
+    assert {r.status for r in latest.collect()} == {"new"}
+
+
+def test_audit_ids_rise_by_the_rows_written(spark, tmp_path):
+    from tidemark.plans.sync import append_audit
+
+    log = ParquetTable(spark, f"{tmp_path}/audit")
+    log.replace(spark.createDataFrame([(7, 0)], "id bigint, value bigint"))
+    append_audit(log, spark.range(0, 50, numPartitions=7).select(F.col("id").alias("value")))
+    assert _ids(log.read(), "id") == [7, *range(8, 58)]

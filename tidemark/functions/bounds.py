@@ -55,13 +55,3 @@ def bound_literal(value, data_type: str) -> Column:
     if data_type == "date":
         return F.lit(to_datetime(value).date())
     return F.lit(value).cast(data_type)
-
-
-def in_range(column: Column, lo, hi) -> Column:
-    """``column`` in ``(lo, hi]``; a missing bound leaves that side open."""
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (column > lo)
-    if hi is not None:
-        cond = cond & (column <= hi)
-    return cond

@@ -76,13 +76,16 @@ def fit_width(text: Column, width) -> Column:
     )
 
 
-def fit_text_width(raw: Column, width, only_repaired: bool = True) -> Column:
-    """Text of a raw column fitted to ``width`` bytes.
+def fit_text_width(raw: Column, width, only_repaired: bool = True, charset: str = "UTF-8") -> Column:
+    """Text of a raw column in ``charset`` fitted to ``width`` bytes.
 
     Readable values pass unchanged whatever their length unless
     ``only_repaired`` is False.
     """
-    fitted = fit_width(repair_text(raw), width)
+    fitted = fit_width(repair_text(raw, charset), width)
+    if only_repaired and charset.upper().replace("_", "-") not in ("UTF-8", "UTF8"):
+        text = repair_text(raw, charset)
+        return F.when(F.contains(text, F.lit(REPLACEMENT)), fitted).otherwise(text)
     if not only_repaired:
         return fitted
     return F.when(is_readable(raw), as_text(raw)).otherwise(fitted)

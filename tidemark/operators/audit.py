@@ -18,12 +18,3 @@ def audit_rows(changes: DataFrame, table: str, key: str, run_ts: dt.datetime) ->
         F.col(key).cast("bigint").alias("value"),
         ntz(run_ts).alias("date_created"),
     )
-
-
-def audit_log(auditlog, changes: DataFrame, table: str, key: str, run_ts: dt.datetime) -> None:
-    """Append one audit row per loaded row to ``auditlog`` (skipped when it is None)."""
-    if auditlog is None:
-        return
-    from tidemark.plans.sync import append_audit
-
-    append_audit(auditlog, audit_rows(changes, table, key, run_ts))

@@ -58,21 +58,14 @@ def text_widths(columns: list[ColumnDef]) -> dict[str, int]:
     return {c.column_name: c.byte_width for c in columns if c.byte_width is not None}
 
 
-def repair_columns(df: DataFrame, columns: list[str], charset: str = "UTF-8") -> DataFrame:
-    """Repaired text of the given raw columns, other columns unchanged."""
-    return df.select(
-        *[repair_text(F.col(c), charset).alias(c) if c in columns else F.col(c) for c in df.columns]
-    )
-
-
-def fit_columns(df: DataFrame, widths: dict[str, int], only_repaired: bool = True) -> DataFrame:
+def fit_columns(df: DataFrame, widths: dict[str, int], only_repaired: bool = True, charset: str = "UTF-8") -> DataFrame:
     """Raw (binary) text columns become text fitted to their width; string
     columns pass unchanged, since they were readable."""
     out = []
     for field in df.schema.fields:
         c = field.name
         if c in widths and isinstance(field.dataType, BinaryType):
-            out.append(fit_text_width(F.col(c), widths[c], only_repaired).alias(c))
+            out.append(fit_text_width(F.col(c), widths[c], only_repaired, charset).alias(c))
         else:
             out.append(F.col(c))
     return df.select(*out)

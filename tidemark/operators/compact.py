@@ -1,6 +1,6 @@
 """Compaction and history operators for append-only and upserted tables.
 
-Latest-per-key selection is an arg-max aggregate (``max_by``) rather than a
+Latest-per-key selection is the maximum of a struct rather than a
 window with ``row_number``: its partial stage runs map-side, so a key with
 very many versions is reduced in every map task before the shuffle and never
 piles up in one task.  Ties on the ordering columns are broken by the
@@ -21,14 +21,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     Exact repeats count once; distinct rows that tie on ``order`` are decided
     by the other columns, in column order.
     """
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    value_cols = [c for c in df.columns if c not in keys]
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*value_cols), F.struct(*order, *rest)).alias("_r"))
-        .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in value_cols])
-        .select(*df.columns)
-    )
+    others = [c for c in df.columns if c not in keys and c not in order]
+    latest = df.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_r"))
+    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in (*order, *others)]).select(*df.columns)
 
 
 def exact_dedup(df: DataFrame) -> DataFrame:
@@ -102,15 +97,18 @@ def repeats_of_previous(
 
     Rows are ordered by ``order`` and then by ``compared`` (NULLs first), so
     exact repeats that tie on ``order`` are adjacent and each repeat after
-    the first is reported.  The output has ``key``, the ``order`` columns and
+    the first is reported.  The versions of one key are compared in one task,
+    which suits entities with few versions each (``with_previous`` suits long
+    histories).  The output has ``key``, the ``order`` columns and
     ``previous_<c>`` for each column of ``carried``.
     """
     wanted = list(dict.fromkeys([*compared, *carried]))
-    paired = with_previous(df.select(*dict.fromkeys([key, *order, *wanted])), [key], [*order, *compared], wanted)
-    same = F.col("_has_previous")
+    own = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in (*order, *compared)])
+    paired = df.select(*dict.fromkeys([key, *order, *wanted])).withColumn("_before", F.lag(F.struct(*wanted)).over(own))
+    same = F.col("_before").isNotNull()
     for c in compared:
-        same = same & F.col(c).eqNullSafe(F.col(f"previous_{c}"))
-    return paired.where(same).select(key, *order, *[F.col(f"previous_{c}") for c in carried])
+        same = same & F.col(c).eqNullSafe(F.col(f"_before.{c}"))
+    return paired.where(same).select(key, *order, *[F.col(f"_before.{c}").alias(f"previous_{c}") for c in carried])
 
 
 def value_drops(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

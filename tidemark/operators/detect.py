@@ -59,6 +59,14 @@ def capped_upper(lo, hi, cap):
     return min(hi, lo + cap)
 
 
+def _first_cursor(df: DataFrame, key: str, lo, cap):
+    """The cursor a capped range starts from: just below the smallest key if there is none yet."""
+    if lo is not None or cap is None:
+        return lo
+    low = df.agg(F.min(key)).first()[0]
+    return None if low is None else low - 1
+
+
 def _nothing(df: DataFrame) -> DataFrame:
     return df.where(F.lit(False))
 
@@ -77,8 +85,10 @@ def new_rows_capped(df: DataFrame, key: str, lo, hi, cap) -> DataFrame:
     """One chunk of a backfill: ``key`` in ``(lo, min(hi, lo + cap)]``.
 
     The cap is a span of key values, not a row count, so sparse keys give
-    small or empty chunks; no ``limit`` is involved.
+    small or empty chunks; no ``limit`` is involved.  With no cursor, the
+    first chunk starts at the smallest key.
     """
+    lo = _first_cursor(df, key, lo, cap)
     return new_rows(df, key, lo, capped_upper(lo, hi, cap))
 
 
@@ -156,6 +166,7 @@ def related_rows_capped(parent: DataFrame, child: DataFrame, key: str, fks, chil
     Returns ``(rows, next_edge_cursor)``.  ``hi`` is the child's next key
     watermark.  An edge with ``lo >= hi`` reads nothing and keeps its cursor.
     """
+    lo = _first_cursor(child, child_key, lo, cap)
     if hi is None or (lo is not None and lo >= hi):
         return _nothing(parent), lo
     upper = capped_upper(lo, hi, cap)

@@ -21,6 +21,11 @@ CLOCK = dt.datetime(2025, 1, 1)
 PERSON, PERSON_NAME, INVOICE = "db1.person", "db1.person_name", "db2.invoice"
 
 
+def _below(bound: int | None, span: int) -> int:
+    """``span`` under a table's bound; 0 for an empty table, where any cursor selects nothing."""
+    return 0 if bound is None else bound - span
+
+
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
     """The whole ``db1.person`` table with its declared schema."""
     return scan(spark, Warehouse(spark, root), PERSON, key="person_id")
@@ -41,7 +46,7 @@ def custom_query_extract(spark: SparkSession, root: str, prev: int | None = None
     invoice.createOrReplaceTempView("invoice")
     if nxt is None:
         nxt = marks.custom_key_query(spark, spec.key_query, spec.pk).first()[spec.pk]
-    if prev is None:
+    if prev is None and nxt is not None:
         prev = nxt - 200_000
     return detect.custom_query_extract(spark, spec, prev, nxt)
 
@@ -77,7 +82,7 @@ def updated_rows_by_time(
     wh = Warehouse(spark, root)
     person = wh.table(PERSON)
     if key_lo is None:
-        key_lo = wh.key_bounds(PERSON, "person_id")["max_key"] - 20_000
+        key_lo = _below(wh.key_bounds(PERSON, "person_id")["max_key"], 20_000)
     return detect.updated_rows_by_time(person, "person_id", key_lo, "date_modified", lo, hi)
 
 
@@ -87,7 +92,7 @@ def updated_rows_by_version(spark: SparkSession, root: str, key_lo: int | None =
     person = wh.table(PERSON)
     b = wh.key_bounds(PERSON, "person_id", "row_version")
     if key_lo is None:
-        key_lo = b["max_key"] - 20_000
+        key_lo = _below(b["max_key"], 20_000)
     return detect.updated_rows_by_version(person, "person_id", key_lo, "row_version", lo, b["max_version"])
 
 
@@ -104,7 +109,7 @@ def updated_rows_sweep(
     wh = Warehouse(spark, root)
     person = wh.table(PERSON)
     if cursor is None:
-        cursor = wh.key_bounds(PERSON, "person_id")["min_key"] - 1
+        cursor = _below(wh.key_bounds(PERSON, "person_id")["min_key"], 1)
     return detect.updated_rows_sweep(person, "person_id", cursor, cap, "date_modified", lo, hi)
 
 
@@ -169,11 +174,11 @@ def change_set(
     nb = wh.key_bounds(PERSON_NAME, "person_name_id")
     ib = wh.key_bounds(INVOICE, "invoice_id")
     if key_lo is None:
-        key_lo = pb["max_key"] - 20_000
+        key_lo = _below(pb["max_key"], 20_000)
     if name_lo is None:
-        name_lo = nb["max_key"] - 60_000
+        name_lo = _below(nb["max_key"], 60_000)
     if invoice_lo is None:
-        invoice_lo = ib["max_key"] - 100_000
+        invoice_lo = _below(ib["max_key"], 100_000)
     new = detect.range_predicate(person, "person_id", key_lo, pb["max_key"])
     upd = (
         detect.range_predicate(person, "person_id", None, key_lo)

@@ -71,7 +71,8 @@ def merge_person_changes(spark: SparkSession, root: str, store_root: str, clock:
     Inserted rows get ``dw_loaded_at`` = clock; matched rows keep theirs.
     """
     dest = _table(spark, store_root, "dw_person")
-    merge_load(person_changes_as_text(spark, root), dest, "person_id", {"dw_loaded_at": ntz(clock)})
+    changes = person_changes_as_text(spark, root).checkpoint()
+    merge_load(changes, dest, "person_id", {"dw_loaded_at": ntz(clock)})
     return dest.read()
 
 

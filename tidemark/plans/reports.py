@@ -22,7 +22,7 @@ from tidemark.operators import marks
 from tidemark.operators.clean import catalog_columns, fit_columns, quarantine_rows, quarantine_summary
 from tidemark.operators.clean import reject_rows as split_rejects
 from tidemark.operators.clean import text_repair_summary as summary
-from tidemark.operators.compact import exact_dedup, latest_per_key, null_safe_equal, repeats_of_previous, value_drops
+from tidemark.operators.compact import exact_dedup, latest_per_key, null_safe_equal, repeats_of_previous, value_drops, with_previous
 from tidemark.operators.detect import REF, referenced_keys
 from tidemark.sources.tables import ParquetTable, work_root
 from tidemark.sources.warehouse import Warehouse
@@ -667,10 +667,8 @@ def run_history(spark: SparkSession, root: str) -> DataFrame:
         F.max("date_created").alias("committed_at"),
         F.max(F.when(F.col("name") == F.col("pk"), F.col("value"))).alias("key_cursor"),
     )
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("table_name").orderBy("committed_at", "run_id")
-    return runs.select(
+    paired = with_previous(runs, ["table_name"], ["committed_at", "run_id"], ["key_cursor"])
+    return paired.select(
         "table_name", "run_id", "committed_at", "key_cursor",
-        (F.col("key_cursor") - F.lag("key_cursor").over(w)).alias("key_advance"),
+        (F.col("key_cursor") - F.col("previous_key_cursor")).alias("key_advance"),
     )

@@ -63,6 +63,16 @@ class Deployment:
             return Target(dest, "append", fill_columns({"run_id": run, "loaded_at": loaded_at_clock}), validate=False)
         return Target(dest, "append", validate=False)
 
+    def next_run_id(self) -> int:
+        """One above every run id in the watermark history and the landing table.
+
+        The landing table's current row of an invoice is that of the highest
+        run, so a new run must come after all that loaded it.
+        """
+        landing = self.table("invoice_landing")
+        loaded = landing.column_max("run_id") if landing.exists() else None
+        return max(sync.next_run_id(self.state.keylog), (loaded or 0) + 1)
+
     def targets(self, run_id: int | None = None) -> dict[str, Target]:
         return {t.table_name: self.target(t.table_name, run_id) for t in self.config.tables}
 
@@ -96,9 +106,7 @@ def sync_invoice_append(
     d = deployment(spark, root, store_root)
     landing = d.table("invoice_landing")
     if run_id is None:
-        top_landing = landing.read().agg(F.max("run_id")).first()[0] if landing.exists() else None
-        top_log = d.state.keylog.read().agg(F.max("run_id")).first()[0]
-        run_id = max(x for x in (top_landing, top_log, 0) if x is not None) + 1
+        run_id = d.next_run_id()
     sync.sync_table(
         spark, d.config.table(INVOICE), d.config, d.sources, d.target(INVOICE, run_id), d.state, clock,
         d.source_columns, run_id=run_id, reject_limit=None,
@@ -122,7 +130,7 @@ def sync_all(
     return sync.sync_tables(
         spark, d.config, d.sources, d.targets(), d.state, clock, d.source_columns,
         only=only, rename=rename, schema=schema,
-        reject_limits={PERSON: 10, INVOICE: None, PERSON_NAME: None},
+        reject_limits={PERSON: 10, INVOICE: None, PERSON_NAME: None}, run_id=d.next_run_id(),
     )
 
 

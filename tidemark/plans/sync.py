@@ -23,10 +23,12 @@ empty key spans still make progress.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.bounds import ntz
@@ -38,7 +40,6 @@ from tidemark.operators.clean import (
     fit_columns,
     quarantine_rows,
     reject_reason,
-    reject_rows,
     text_widths,
 )
 from tidemark.operators.detect import custom_query_extract, detect_changes, pending_count
@@ -50,6 +51,8 @@ from tidemark.plans.cursors import (
     update_kind,
 )
 from tidemark.sources.sinks import append_load, merge_load
+from tidemark.sources.tables import work_root
+from tidemark.sources.warehouse import bare_name
 from tidemark.spec import SyncConfig, TableSpec
 
 Fill = Callable[[int, dt.datetime], dict]
@@ -63,7 +66,8 @@ class Target:
     table: object  # ParquetTable or CatalogTable
     mode: str = "merge"  # "merge" (upsert on the key) or "append"
     fill: Fill | None = None  # destination-only columns of written rows
-    validate: bool = True  # quarantine rows wider than their declared columns
+    validate: bool = True  # quarantine rows that don't fit their declared columns
+    charset: str = "UTF-8"  # of raw text columns
 
     def __post_init__(self):
         if self.mode not in ("merge", "append"):
@@ -114,6 +118,28 @@ def next_run_id(keylog) -> int:
     return 1 if top is None else int(top) + 1
 
 
+@contextmanager
+def source_views(spark: SparkSession, config: SyncConfig, sources: Callable[[str], DataFrame], query: str) -> Iterator[None]:
+    """The configured tables that ``query`` names as temporary views, under their names without schema.
+
+    A query is bound to its tables when its DataFrame is made; after that the
+    caller's own views of these names are put back.
+    """
+    names = {bare_name(t.table_name): t.table_name for t in config.tables}
+    used = [n for n in names if re.search(rf"\b{re.escape(n)}\b", query, re.IGNORECASE)]
+    own = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in used}
+    try:
+        for n in used:
+            sources(names[n]).createOrReplaceTempView(n)
+        yield
+    finally:
+        for n in used:
+            if n in own:
+                own[n].createOrReplaceTempView(n)
+            else:
+                spark.catalog.dropTempView(n)
+
+
 def read_snapshot(
     config: SyncConfig, sources: Callable[[str], DataFrame], keylog: DataFrame, tables: list[str]
 ) -> Snapshot:
@@ -137,6 +163,11 @@ def read_snapshot(
             snap.bounds[name] = sources.key_bounds(name, spec.pk, version)
         else:
             snap.bounds[name] = marks.key_bounds(df, spec.pk, version)
+        if spec.key_query is not None:
+            # A user's key query decides how far a run may read.
+            with source_views(df.sparkSession, config, sources, spec.key_query):
+                top = marks.custom_key_query(df.sparkSession, spec.key_query, spec.pk).first()
+            snap.bounds[name] = snap.bounds[name] | {"max_key": top[spec.pk] if top else None}
         snap.kinds[name] = kind
     return snap
 
@@ -171,16 +202,19 @@ def changes_for(
     sources: Callable[[str], DataFrame],
     kind: str | None,
     cursors: dict[str, int],
+    config: SyncConfig,
 ) -> DataFrame:
     """The change set of one planned run (before cleaning)."""
     parent = sources(spec.table_name)
     children = {e.child.table_name: sources(e.child.table_name) for e in plan.edges}
     if spec.query is None:
         return plan_changes(parent, plan, children, kind)
-    # A custom query replaces in-table detection; edges are still applied.
-    lo = cursors.get(spec.pk)
-    hi = plan.commit.get(spec.pk)
-    rows = custom_query_extract(spark, spec, lo, hi)
+    # A custom query replaces in-table detection; edges are still applied.  It
+    # gets the planned key range, so a first run starts below the smallest key.
+    stored = cursors.get(spec.pk)
+    lo, hi = plan.key_range or (stored, stored)
+    with source_views(spark, config, sources, spec.query):
+        rows = custom_query_extract(spark, spec, lo, hi)
     keys = edge_key_sets(plan, children)
     if not keys:
         return rows
@@ -188,31 +222,30 @@ def changes_for(
     return rows.unionByName(related).distinct()
 
 
-def clean_changes(changes: DataFrame, spec: TableSpec, source_columns: DataFrame | None, validate: bool):
-    """Text repaired and fitted; returns ``(good, rejected)`` (rejected may be None)."""
-    if source_columns is None:
-        return changes, None
-    cols = catalog_columns(source_columns, spec.table_name)
-    cleaned = fit_columns(changes, text_widths(cols))
-    if not validate:
-        return cleaned, None
-    return reject_rows(cleaned, cols)
-
+def flag_changes(
+    changes: DataFrame, spec: TableSpec, source_columns: DataFrame | None, target: Target
+) -> DataFrame:
+    """Text repaired and fitted; if the target validates, a ``_reject`` reason column (NULL: fits).
 
-def flag_changes(changes: DataFrame, spec: TableSpec, source_columns: DataFrame | None, validate: bool) -> DataFrame:
-    """Text repaired and fitted; with ``validate``, a ``_reject`` reason column (NULL: fits)."""
+    A row is rejected when a text is too wide for its column or a value can't
+    be turned into the type of the destination's column.
+    """
     if source_columns is None:
         return changes
     cols = catalog_columns(source_columns, spec.table_name)
-    cleaned = fit_columns(changes, text_widths(cols))
-    if not validate:
+    cleaned = fit_columns(changes, text_widths(cols), charset=target.charset)
+    if not target.validate:
         return cleaned
-    return cleaned.withColumn("_reject", reject_reason(cleaned, cols))
+    types = dict(target.table.read().dtypes) if target.table.exists() else {}
+    differing = {n: types[n] for n, t in cleaned.dtypes if n in types and types[n] != t}
+    return cleaned.withColumn("_reject", reject_reason(cleaned, cols, differing))
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Write the rows once to shared storage; later steps read only the columns they need."""
+    folder = f"{work_root(df.sparkSession)}/changes"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def sync_table(
@@ -244,9 +277,9 @@ def sync_table(
     if plan.empty:
         return SyncResult(spec.table_name, 0, 0, plan, False)
     cursors = snap.cursors.get(spec.table_name, {})
-    changes = changes_for(spark, spec, plan, sources, snap.kinds.get(spec.table_name), cursors)
+    changes = changes_for(spark, spec, plan, sources, snap.kinds.get(spec.table_name), cursors, config)
     # Clean and flag once, materialise once, count both outcomes in one pass.
-    staged = _materialise(flag_changes(changes, spec, source_columns, target.validate))
+    staged = _materialise(flag_changes(changes, spec, source_columns, target))
     if "_reject" in staged.columns:
         counts = staged.agg(
             F.count(F.when(F.col("_reject").isNull(), 1)).alias("good"),
@@ -292,12 +325,19 @@ def sync_table(
 
 
 def append_audit(auditlog, rows: DataFrame) -> None:
-    """Append audit rows; a log with a surrogate ``id`` gets new increasing ids."""
+    """Append audit rows; a log with a surrogate ``id`` gets the next ids, without gaps."""
     current = auditlog.read() if auditlog.exists() else None
     if current is not None and "id" in current.columns:
         top = (auditlog.column_max("id") if hasattr(auditlog, "column_max") else current.agg(F.max("id")).first()[0]) or 0
-        rows = rows.select(
-            (F.lit(top + 1) + F.monotonically_increasing_id()).cast("bigint").alias("id"), *rows.columns
+        # A row's place in its partition, after the rows of the partitions before.
+        rows = rows.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+        part = F.shiftright("_place", 33)
+        sizes = rows.groupBy(part.alias("part")).count()
+        before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        begin = sizes.select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begin"))
+        rows = rows.join(F.broadcast(begin), part == F.col("part")).select(
+            (F.lit(top + 1) + F.col("begin") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))).cast("bigint").alias("id"),
+            *[c for c in rows.columns if c != "_place"],
         )
     append_load(rows, auditlog)
 
@@ -345,6 +385,7 @@ def sync_tables(
     rename: str = "keep",
     schema: str | None = None,
     reject_limits: dict[str, int | None] | None = None,
+    run_id: int | None = None,
 ) -> DataFrame:
     """Sync the selected tables against bounds fixed at the start.
 
@@ -355,7 +396,8 @@ def sync_tables(
     names = selected_tables(config, only)
     keylog_df = state.keylog.read()
     snap = read_snapshot(config, sources, keylog_df, names)
-    run_id = next_run_id(state.keylog)
+    if run_id is None:
+        run_id = next_run_id(state.keylog)
     selected = set(names)
     report = []
     for i, name in enumerate(names):
@@ -390,7 +432,7 @@ def pending_counts(
     for name in names:
         spec = config.table(name)
         plan = plan_for(config, spec, snap, clock)
-        changes[name] = changes_for(spark, spec, plan, sources, snap.kinds.get(name), snap.cursors.get(name, {}))
+        changes[name] = changes_for(spark, spec, plan, sources, snap.kinds.get(name), snap.cursors.get(name, {}), config)
     return pending_count(changes)
 
 

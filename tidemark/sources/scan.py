@@ -54,6 +54,30 @@ def jdbc_key_bounds(spark: SparkSession, source: JdbcSource, table: str, key: st
     return row[0], row[1]
 
 
+@dataclass(frozen=True)
+class JdbcTables:
+    """A database's tables as the sync jobs read them: called with a name, and asked for key bounds.
+
+    ``keys`` names each table's key column, by which large reads are split
+    into ``partitions`` ranges.
+    """
+
+    spark: SparkSession
+    source: JdbcSource
+    keys: dict = field(default_factory=dict)
+    partitions: int = 8
+
+    def __call__(self, table: str) -> DataFrame:
+        return table_scan(self.spark, self.source, table, self.keys.get(table), partitions=self.partitions)
+
+    def key_bounds(self, table: str, key: str, version: str | None = None) -> dict:
+        """``min_key``, ``max_key`` and ``max_version``, computed by the database."""
+        more = f", MAX({version}) AS top" if version else ""
+        query = f"SELECT MIN({key}) AS lo, MAX({key}) AS hi{more} FROM {self.source.dbtable(table)}"
+        row = self.source.reader(self.spark).option("query", query).load().first()
+        return {"min_key": row[0], "max_key": row[1], "max_version": row[2] if version else None}
+
+
 def table_scan(
     spark: SparkSession,
     source,

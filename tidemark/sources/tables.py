@@ -31,6 +31,7 @@ class _Fs:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self.fs = self._path_cls(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -60,10 +61,21 @@ class _Fs:
             stream.close()
 
     def publish(self, tmp: str, final: str) -> bool:
-        """Move ``tmp`` to ``final`` unless ``final`` exists; False when another writer won."""
-        if self.exists(final):
-            return False
-        return bool(self.fs.rename(self.path(tmp), self.path(final)))
+        """Move ``tmp`` to ``final`` unless ``final`` exists; False when another writer won.
+
+        The file system itself refuses to overwrite.  Object stores without an
+        atomic rename can't promise that, so there a table needs one writer.
+        """
+        hadoop = self._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(self.fs.getUri(), self.fs.getConf())
+        never = self._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            context.rename(self.path(tmp), self.path(final), never)
+        except Exception:
+            if self.exists(final):
+                return False
+            raise
+        return True
 
     def mkdirs(self, p: str) -> None:
         self.fs.mkdirs(self.path(p))
@@ -232,7 +244,9 @@ class ParquetTable:
             return
         if self.bucketed:
             attempt, written = self._write(df, single_file)
-            current = [(b, f) for b, f in self._manifest(self.version()) if b != ""]
+            # Only the empty schema folder is replaced; rows written before the
+            # table had buckets stay in their own folder.
+            current = [(b, f) for b, f in self._manifest(self.version()) if b != "" or not f.endswith("/schema")]
             self._publish(attempt, written + current)
             return
         out = df.coalesce(1) if single_file else df

@@ -144,27 +144,28 @@ def related_parents(
 ) -> None:
     """Mark each parent referenced by a streamed child row, with the first time it was marked.
 
-    A stream-static join keeps references to existing parents; a streaming
-    aggregate holds one running minimum per marked parent (its partial stage
-    runs before the shuffle, so a hot parent is combined per task), and each
-    micro-batch's updated minima are merged into the marks table.
+    Each micro-batch is first reduced to one row per referenced parent, so a
+    parent with very many children travels once per task; then it keeps the
+    parents that exist and is merged into the marks table.  With a bucketed
+    table, only the buckets of the batch's parents are read and written.
+    Merging a batch again changes nothing.
     """
-    stream = source_stream(spark, source_path)
-    keys = parents.select(F.col(key).alias("_parent")).distinct()
-    marked = (
-        stream.where(F.col(fk).isNotNull())
-        .join(keys, F.col(fk) == F.col("_parent"), "inner")
-        .groupBy(F.col("_parent").alias(key))
-        .agg(F.min("date_created").alias("first_marked_at"))
-    )
+    stream = source_stream(spark, source_path).where(F.col(fk).isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
-        if table.exists():
-            rows = table.read().unionByName(batch)
-        table.replace(rows.groupBy(key).agg(F.min("first_marked_at").alias("first_marked_at")))
+        first = batch.groupBy(F.col(fk).alias(key)).agg(F.min("date_created").alias("first_marked_at"))
+        rows = first.join(parents.select(key), key, "left_semi").checkpoint()
+        if not table.exists():
+            table.replace(rows)
+            return
+        touched = table.bucket_values(rows) if table.bucketed else None
+        both = table.read(touched).unionByName(rows).groupBy(key).agg(F.min("first_marked_at").alias("first_marked_at"))
+        if table.bucketed:
+            table.replace_buckets(both, touched)
+        else:
+            table.replace(both)
 
-    run(marked.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint), trigger)
+    run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger)
 
 
 # --- jobs over a warehouse ------------------------------------------------------------------
@@ -216,11 +217,11 @@ def stream_audit_hourly(spark: SparkSession, root: str, store_root: str | None =
     return audit_hourly_view(spark, partials)
 
 
-def stream_related_parents(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+def stream_related_parents(spark: SparkSession, root: str, store_root: str | None = None, span: int = 1_000_000) -> DataFrame:
     """Persons to re-sync because a streamed invoice references them, with the first mark time."""
     base = _root_dirs(spark, store_root)
     wh = Warehouse(spark, root)
-    table = ParquetTable(spark, f"{base}/related_parents")
+    table = ParquetTable(spark, f"{base}/related_parents", key_range_bucket("person_id", span))
     related_parents(spark, wh.path("db2.invoice"), wh.table("db1.person"), table, f"{base}/_checkpoints/related_parents")
     if not table.exists():
         return spark.createDataFrame([], "person_id bigint, first_marked_at timestamp_ntz")
