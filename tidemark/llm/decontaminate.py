@@ -6,8 +6,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidemark.llm.common import PLAIN, shingle_hashes
 
@@ -107,21 +111,18 @@ def contaminated(
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"))
     items = items.select(F.col(item_key).alias("item_id"), F.col(item_text).cast("string").alias("text")).where("text is not null")
-    kinds = [docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()]
-    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, containment double"
+    schema = StructType([docs.schema["doc_id"], items.schema["item_id"], StructField("containment", DoubleType())])
     found = docs.sparkSession.createDataFrame([], schema)
     for rows in _passes(items):
-        found = found.unionByName(docs.mapInArrow(_search([r.item_id for r in rows], [r.text for r in rows], width, threshold, docs), schema))
+        sent = docs.sparkSession.sparkContext.broadcast(([r.item_id for r in rows], [r.text for r in rows]))
+        found = found.unionByName(docs.mapInArrow(_search(sent, width, threshold, to_arrow_schema(schema)), schema))
     return found
 
 
-def _search(ids: list, texts: list[str], width: int, threshold: float, docs: DataFrame):
+def _search(sent: Broadcast, width: int, threshold: float, schema: pa.Schema):
     """The function that looks for one pass's items in batches of documents."""
-    sent = docs.sparkSession.sparkContext.broadcast((ids, texts))
 
     def scan(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
         ids, texts = sent.value
         classes = size_classes(texts, width, threshold)
         items = [shingles(plain_words(x), width) for x in texts]
@@ -132,10 +133,8 @@ def _search(ids: list, texts: list[str], width: int, threshold: float, docs: Dat
                     rows.append(i)
                     found.append(ids[item])
                     shares.append(share)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(found), pa.array(shares, pa.float64())],
-                ["doc_id", "item_id", "containment"],
-            ) if rows else pa.RecordBatch.from_pylist([], pa.schema([("doc_id", batch["doc_id"].type), ("item_id", pa.array(ids).type), ("containment", pa.float64())]))
+            own = batch["doc_id"].take(pa.array(rows, pa.int64())).cast(schema.field(0).type)
+            yield pa.RecordBatch.from_arrays([own, pa.array(found, schema.field(1).type), pa.array(shares, pa.float64())], schema.names)
 
     return scan
 
