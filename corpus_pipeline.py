@@ -31,9 +31,13 @@ def unique_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def unique_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
+    """Of each group of near-duplicates, keep the document with the smallest id.
+
+    Rows without an id can't be told apart and stay, as do all rows of a kept id.
+    """
     found = simhash.near_duplicates(docs, width=4, most=4)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = found.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return docs.join(kept.where("not kept"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
