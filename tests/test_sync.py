@@ -241,3 +241,13 @@ def test_audit_ids_rise_by_the_rows_written(spark, tmp_path):
     log.replace(spark.createDataFrame([(7, 0)], "id bigint, value bigint"))
     append_audit(log, spark.range(0, 50, numPartitions=7).select(F.col("id").alias("value")))
     assert _ids(log.read(), "id") == [7, *range(8, 58)]
+
+
+def test_taking_over_appends_one_commit_of_starting_cursors(spark, data_dir, tmp_path):
+    from tidemark.plans import history
+
+    store = new_store(spark, str(tmp_path / "store"))
+    found = history.take_over(spark, f"{data_dir}/sf0.001", store)
+    log = ParquetTable(spark, f"{store}/keylog").read()
+    assert sorted((r.table_name, r.name, r.start_value) for r in found.collect()) == sorted((r.table_name, r.name, r.value) for r in log.collect())
+    assert log.select("run_id").distinct().count() == 1
