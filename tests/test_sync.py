@@ -251,3 +251,11 @@ def test_taking_over_appends_one_commit_of_starting_cursors(spark, data_dir, tmp
     log = ParquetTable(spark, f"{store}/keylog").read()
     assert sorted((r.table_name, r.name, r.start_value) for r in found.collect()) == sorted((r.table_name, r.name, r.value) for r in log.collect())
     assert log.select("run_id").distinct().count() == 1
+
+
+def test_detection_finds_nothing_in_empty_tables(spark, tmp_path):
+    from tidemark.plans import detection
+
+    root = build_warehouse(spark, str(tmp_path / "wh"), [])
+    for job in ("custom_query_extract", "updated_rows_by_time", "updated_rows_by_version", "updated_rows_sweep", "change_set"):
+        assert getattr(detection, job)(spark, root).count() == 0, job
