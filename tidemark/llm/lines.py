@@ -8,13 +8,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import PLAIN, components, cut, free_name, mixed, whole_partition
+from tidemark.llm.common import PLAIN, Forest, components, cut, free_name, in_cells, mixed, whole_partition
 
 #: Bytes in a shingle; eight fit one machine word, so shingles are compared exactly.
 SHINGLE = 8
 BANDS, ROWS = 10, 4
 #: Bits of the fixed-size filter that tells whose text to fetch.
 FILTER_BITS = 26
+#: Lines that one task compares within a band; larger bands are dealt over several.
+BAND_ROWS = 4096
 _FLUSH = 1 << 20
 
 _random = np.random.default_rng(11)
@@ -95,7 +97,11 @@ def _band_rows(min_bytes: int):
 
 
 def _candidates(batches: Iterator) -> Iterator:
-    """Pairs of lines that share a band: each with its neighbour, the first and the last of the band."""
+    """Pairs of lines that share a band: each with its neighbour, the first and the last of the band.
+
+    These are all pairs of up to four lines.  The lines of larger bands follow
+    as rows with their ``band`` and without ``b``, for ``links_between_groups``.
+    """
     import pyarrow as pa
 
     rows = whole_partition(batches)
@@ -112,7 +118,10 @@ def _candidates(batches: Iterator) -> Iterator:
     a = np.concatenate([first, neighbour, line])
     b = np.concatenate([line, line, last])
     pairs = np.unique(np.stack([a, b], 1)[a != b], axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    large = np.repeat(sizes > 4, sizes)
+    none, members = pa.nulls(len(pairs), pa.int64()), pa.array(line[large])
+    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), none], ["a", "b", "band"])
+    yield pa.RecordBatch.from_arrays([members, pa.nulls(len(members), pa.int64()), pa.array(band[large])], ["a", "b", "band"])
 
 
 def _filter(lines: DataFrame) -> np.ndarray:
@@ -168,6 +177,60 @@ def similar_lines(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(check, "a long, b long")
 
 
+def links_between_groups(lines: list[bytes], groups: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all groups with lines of similarity ``threshold`` or more, as positions ``(a, b)``.
+
+    Similar lines share one of their rarest shingles at least: of ``n``, the
+    first ``n - ceil(threshold * n) + 1``.  Lines that do are compared exactly,
+    unless links found before have joined their groups already.
+    """
+    own = [np.unique(windows(x)) for x in lines]
+    sizes = np.array([len(x) for x in own])
+    owner = np.repeat(np.arange(len(lines)), sizes)
+    _, shingle, counts = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+    order = np.lexsort((shingle, counts[shingle], owner))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = order[place <= (sizes - np.ceil(threshold * sizes - 1e-9))[owner]]
+    rare = rare[np.argsort(shingle[rare], kind="stable")]
+    shingle, owner = shingle[rare], owner[rare]
+
+    sets = [frozenset(x.tolist()) for x in own]
+    first, group = np.unique(groups, return_index=True, return_inverse=True)[1:]
+    forest, found = Forest(len(lines)), [np.empty((0, 2), np.int64)]
+    forest.link(np.arange(len(lines)), first[group])
+    at, apart = np.arange(len(owner)), 1
+    while len(at := at[at + apart < len(owner)]) and len(at := at[shingle[at] == shingle[at + apart]]):
+        a, b = owner[at], owner[at + apart]
+        open_ = (forest.root[a] != forest.root[b]) & (np.minimum(sizes[a], sizes[b]) >= threshold * np.maximum(sizes[a], sizes[b]) - 1e-9)
+        pairs = np.unique(np.stack([a[open_], b[open_]], 1), axis=0)
+        shared = np.array([len(sets[x] & sets[y]) for x, y in pairs.tolist()], np.int64)
+        pairs = pairs[shared / np.maximum(1, sizes[pairs].sum(1) - shared) >= threshold]
+        forest.link(pairs[:, 0], pairs[:, 1])
+        found.append(pairs)
+        apart += 1
+    links = np.concatenate(found)
+    return links[:, 0], links[:, 1]
+
+
+def _joined_groups(members: DataFrame, roots: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``roots`` after all lines of large bands have been compared where a band still has several groups."""
+
+    def search(table):
+        import pyarrow as pa
+
+        a, b = links_between_groups(table["plain"].to_pylist(), table["root"].to_numpy(), threshold)
+        root = table["root"].to_numpy()
+        return pa.table({"a": root[a], "b": root[b]})
+
+    known = members.join(roots, members.line == roots.node, "left").select("band", "line", F.coalesce("root", "line").alias("root"))
+    several = known.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
+    cells = in_cells(cut(known.join(several, "band")), "band", "line", BAND_ROWS).join(texts, "line")
+    links = cells.select("band", "cell", "root", "plain").groupBy("band", "cell").applyInArrow(search, "a long, b long")
+    joined = cut(components(links)).select(F.col("node").alias("old"), F.col("root").alias("new"))
+    moved = roots.join(joined, roots.root == joined.old, "left").select("node", F.coalesce("new", "root").alias("root"))
+    return moved.unionByName(joined.select(F.col("old").alias("node"), F.col("new").alias("root")).join(roots, "node", "left_anti"))
+
+
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_bytes: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, version, places)``: for each document, the places of lines that stand elsewhere already.
 
@@ -177,12 +240,14 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_bytes: int = 20,
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text")).withColumn("version", F.xxhash64("text"))
     bands = docs.select("text").mapInArrow(_band_rows(min_bytes), "band long, line long")
-    pairs = cut(bands.repartition("band").mapInArrow(_candidates, "a long, b long").distinct())
+    shared = cut(bands.repartition("band").mapInArrow(_candidates, "a long, b long, band long").distinct())
+    pairs, members = shared.where("b is not null").select("a", "b"), shared.where("b is null").select("band", F.col("a").alias("line"))
     asked = _filter(pairs.select(F.explode(F.array("a", "b")).alias("line")))
     kind = docs.schema["doc_id"].dataType.simpleString()
     lines = cut(_occurrences(docs, asked, min_bytes, f"doc_id {kind}, version long, place int, line long, plain binary"))
     texts = cut(lines.where("plain is not null").groupBy("line").agg(F.min("plain").alias("plain")))
     roots = cut(components(similar_lines(pairs, texts, threshold)))
+    roots = cut(_joined_groups(members, roots, texts, threshold))
     spot = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "place")
     named = lines.select("line", spot.alias("spot")).join(roots, F.col("line") == F.col("node"), "left")
     named = named.select(F.coalesce("root", "line").alias("root"), "spot")
