@@ -1,10 +1,11 @@
 """Language-model scores of documents from the corpus's own n-grams.
 
 Documents are dealt into batches and n-gram keys into shards.  A batch sends
-each shard the distinct n-grams it has, with their training counts; the shard
-adds up the counts of all batches and answers each with the totals it asked
-for.  So the model is as large as the corpus asks for, yet no task holds more
-than one batch or one shard of it.
+the distinct n-grams it has, with their training counts, to the shards they
+belong to; a shard adds up the counts of all batches and answers each with the
+totals it asked for.  So the model is as large as the corpus asks for, yet no
+task holds more than one batch or one shard of it.  Only shards that a batch
+has n-grams for get a message, so messages never outnumber n-grams.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from tidemark.llm.common import mixed, span_hashes, word_spans
 BATCH_BYTES = 12 << 20
 _CHUNK = 1 << 20
 _END = b"\n"
-_NGRAMS = "{0} binary, {0}_counts binary"
+#: The bit that tells a pair's key from a word's.
+_PAIR = np.uint64(1)
 
 
 @dataclass
@@ -56,7 +58,12 @@ class Tokens:
         tokens = np.concatenate(found) if found else np.empty(0, np.uint64)
         end = span_hashes(*word_spans([_END]))
         before = np.append(end, tokens[:-1]) if len(tokens) else tokens
-        return cls(tokens, mixed(before * np.uint64(0x9E3779B97F4A7C15) + tokens), np.cumsum(lengths))
+        pairs = mixed(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+        return cls(tokens & ~_PAIR, pairs | _PAIR, np.cumsum(lengths))
+
+    def ngrams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams in order, and where each token's word and then each one's pair is among them."""
+        return np.unique(np.concatenate([self.words, self.pairs]), return_inverse=True)
 
 
 @dataclass
@@ -92,48 +99,57 @@ class Automaton:
         return np.log10(trust * seen + (1 - trust) * 10.0 ** self.root(words))
 
 
-def _shard_edges(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Where each shard's range begins in sorted keys, and the end."""
-    edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+def _shards(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that sorted keys belong to, and where each one's keys begin."""
+    own = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+    return own[starts].astype(np.int32), starts
 
 
 def _requests(shards: int):
-    """A batch's distinct n-grams and their training counts, a row for each shard."""
+    """A batch's distinct n-grams and their training counts, a row for each shard that has some."""
 
     def ask(table):
         import pyarrow as pa
 
         tokens = Tokens.of(table["text"].to_pylist())
         learn = np.repeat(table["learn"].to_numpy(zero_copy_only=False).astype(bool), np.diff(tokens.ends, prepend=0))
-        columns: dict[str, list] = {"batch": [table["batch"][0].as_py()] * shards, "shard": list(range(shards))}
-        for name in ("words", "pairs"):
-            keys, own = np.unique(getattr(tokens, name), return_inverse=True)
-            counts = np.bincount(own[learn], minlength=len(keys)).astype("<u4")
-            edges = _shard_edges(keys, shards)
-            columns[name] = [keys[a:b].astype("<u8").tobytes() for a, b in zip(edges, edges[1:], strict=False)]
-            columns[f"{name}_counts"] = [counts[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]
-        return pa.table(columns).cast(pa.schema([("batch", pa.int32()), ("shard", pa.int32()), *((n, pa.binary()) for n in list(columns)[2:])]))
+        keys, own = tokens.ngrams()
+        counts = np.bincount(own[np.tile(learn, 2)], minlength=len(keys))
+        shard, starts = _shards(keys, shards)
+        columns = {"batch": pa.array([table["batch"][0].as_py()] * len(shard), pa.int32()), "shard": pa.array(shard)}
+        for name, values in (("ngrams", keys.astype("<u8")), ("counts", counts.astype("<u4"))):
+            columns[name] = pa.array([x.tobytes() for x in np.split(values, starts[1:])], pa.binary())
+        return pa.table(columns)
 
     return ask
 
 
+def _totals(table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's distinct n-grams, their counts over all batches, and where each one asked for is among them."""
+    asked = np.concatenate([np.frombuffer(x.as_py(), "<u8") for x in table["ngrams"]])
+    counts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table["counts"]])
+    keys, own = np.unique(asked, return_inverse=True)
+    return keys, np.bincount(own, weights=counts).astype("<u8"), own
+
+
+def _sizes(table):
+    """How many words a shard has seen in training, distinct and in all."""
+    import pyarrow as pa
+
+    keys, totals, _ = _totals(table)
+    words = totals[(keys & _PAIR) == 0]
+    return pa.table({"types": pa.array([int((words > 0).sum())]), "tokens": pa.array([int(words.sum())])})
+
+
 def _answers(table):
-    """The totals over all batches for every n-gram that a batch asked for, and the shard's share of types and tokens."""
+    """The totals over all batches for every n-gram that a batch asked for."""
     import pyarrow as pa
 
-    columns = {"batch": table["batch"], "shard": table["shard"]}
-    for name in ("words", "pairs"):
-        keys = [np.frombuffer(x, "<u8") for x in table[name].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, "<u4") for x in table[f"{name}_counts"].to_pylist()])
-        _, own = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(own, weights=counts).astype("<u8")
-        asked = np.split(totals[own], np.cumsum([len(k) for k in keys])[:-1])
-        columns[name] = pa.array([x.tobytes() for x in asked], pa.binary())
-        if name == "words":
-            columns["types"] = pa.array([int((totals > 0).sum())] * len(table), pa.int64())
-            columns["tokens"] = pa.array([int(totals.sum())] * len(table), pa.int64())
-    return pa.table(columns)
+    _, totals, own = _totals(table)
+    ends = np.cumsum([len(x.as_py()) // 8 for x in table["ngrams"]])
+    answers = [x.tobytes() for x in np.split(totals[own], ends[:-1])]
+    return pa.table({"batch": table["batch"], "shard": table["shard"], "totals": pa.array(answers, pa.binary())})
 
 
 def _scores(trust: float, caution: float, kind: str):
@@ -144,14 +160,11 @@ def _scores(trust: float, caution: float, kind: str):
 
         answers = answers.sort_by("shard")
         tokens = Tokens.of(docs["text"].to_pylist())
-        totals = {}
-        for name in ("words", "pairs"):
-            _, own = np.unique(getattr(tokens, name), return_inverse=True)
-            totals[name] = np.concatenate([np.frombuffer(x, "<u8") for x in answers[name].to_pylist()])[own].astype(float)
-        n, types = sum(answers["tokens"].to_pylist()), sum(answers["types"].to_pylist())
-        model = Automaton(n, types, trust, caution)
+        totals = np.concatenate([np.frombuffer(x.as_py(), "<u8") for x in answers["totals"]]).astype(float)
+        words, pairs = np.split(totals[tokens.ngrams()[1]], 2)
+        n = answers["tokens"][0].as_py()
+        model = Automaton(n, answers["types"][0].as_py(), trust, caution)
         starts = np.append(0, tokens.ends[:-1])
-        words = totals["words"]
         # The last token is an end, and a text begins in the state that an end leads to.
         states = np.append(words[-1:], words[:-1])
         return pa.table({
@@ -160,7 +173,7 @@ def _scores(trust: float, caution: float, kind: str):
             "n_known": pa.array(np.add.reduceat((words > 0).astype(np.int64), starts)),
             "train_tokens": pa.array(np.full(len(starts), n, np.int64)),
             "base_score": pa.array(np.add.reduceat(model.root(words), starts)),
-            "score": pa.array(np.add.reduceat(model.traverse(words, totals["pairs"], states), starts)),
+            "score": pa.array(np.add.reduceat(model.traverse(words, pairs, states), starts)),
         })
 
     return score
@@ -178,12 +191,13 @@ def score_documents(docs: DataFrame, learn: Column, trust: float = 0.25, caution
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     size = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     batches = max(1, -(-int(size) // BATCH_BYTES))
-    batch = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(batches)).cast("int")
+    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).cast("int")
     dealt = rows.withColumn("batch", batch).repartition("batch")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    both = ", ".join(_NGRAMS.format(x) for x in ("words", "pairs"))
-    asked = dealt.groupBy("batch").applyInArrow(_requests(batches), f"batch int, shard int, {both}")
-    answered = asked.groupBy("shard").applyInArrow(_answers, "batch int, shard int, words binary, types long, tokens long, pairs binary")
+    asked = dealt.groupBy("batch").applyInArrow(_requests(batches), "batch int, shard int, ngrams binary, counts binary").groupBy("shard")
+    seen = asked.applyInArrow(_sizes, "types long, tokens long").agg(F.struct(F.sum("types").alias("types"), F.sum("tokens").alias("tokens")))
+    answered = asked.applyInArrow(_answers, "batch int, shard int, totals binary").withColumn("seen", seen.scalar())
+    answered = answered.select("batch", "shard", "totals", "seen.types", "seen.tokens")
     return dealt.groupBy("batch").cogroup(answered.groupBy("batch")).applyInArrow(
         _scores(trust, caution, kind), f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
