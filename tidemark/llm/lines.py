@@ -182,11 +182,15 @@ def links_between_groups(lines: list[bytes], groups: np.ndarray, threshold: floa
 
     Similar lines share one of their rarest shingles at least: of ``n``, the
     first ``n - ceil(threshold * n) + 1``.  Lines that do are compared exactly,
-    unless links found before have joined their groups already.
+    unless links found before have joined their groups already, or bitmaps of
+    their shingles differ in more bits than similar lines have shingles apart.
     """
     own = [np.unique(windows(x)) for x in lines]
     sizes = np.array([len(x) for x in own])
     owner = np.repeat(np.arange(len(lines)), sizes)
+    bit = mixed(np.concatenate(own)) >> np.uint64(55)
+    maps = np.zeros((len(lines), 8), np.uint64)
+    np.bitwise_or.at(maps, (owner, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
     _, shingle, counts = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
     order = np.lexsort((shingle, counts[shingle], owner))
     place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -194,20 +198,23 @@ def links_between_groups(lines: list[bytes], groups: np.ndarray, threshold: floa
     rare = rare[np.argsort(shingle[rare], kind="stable")]
     shingle, owner = shingle[rare], owner[rare]
 
-    sets = [frozenset(x.tolist()) for x in own]
     first, group = np.unique(groups, return_index=True, return_inverse=True)[1:]
     forest, found = Forest(len(lines)), [np.empty((0, 2), np.int64)]
     forest.link(np.arange(len(lines)), first[group])
     at, apart = np.arange(len(owner)), 1
     while len(at := at[at + apart < len(owner)]) and len(at := at[shingle[at] == shingle[at + apart]]):
         a, b = owner[at], owner[at + apart]
-        open_ = (forest.root[a] != forest.root[b]) & (np.minimum(sizes[a], sizes[b]) >= threshold * np.maximum(sizes[a], sizes[b]) - 1e-9)
-        pairs = np.unique(np.stack([a[open_], b[open_]], 1), axis=0)
-        shared = np.array([len(sets[x] & sets[y]) for x, y in pairs.tolist()], np.int64)
-        pairs = pairs[shared / np.maximum(1, sizes[pairs].sum(1) - shared) >= threshold]
-        forest.link(pairs[:, 0], pairs[:, 1])
-        found.append(pairs)
         apart += 1
+        open_ = forest.root[a] != forest.root[b]
+        a, b = a[open_], b[open_]
+        differ = np.bitwise_count(maps[a] ^ maps[b]).sum(1, np.int64)
+        near = differ <= (1 - threshold) / (1 + threshold) * (sizes[a] + sizes[b]) + 1e-9
+        if near.any():
+            pairs = np.unique(np.stack([a[near], b[near]], 1), axis=0)
+            shared = np.array([len(np.intersect1d(own[x], own[y], assume_unique=True)) for x, y in pairs.tolist()])
+            pairs = pairs[shared / (sizes[pairs].sum(1) - shared) >= threshold]
+            forest.link(pairs[:, 0], pairs[:, 1])
+            found.append(pairs)
     links = np.concatenate(found)
     return links[:, 0], links[:, 1]
 
