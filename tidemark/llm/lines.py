@@ -60,9 +60,17 @@ def signature_bands(lines: list[bytes]) -> np.ndarray:
 
 def jaccard(a: bytes, b: bytes) -> float:
     """Exact similarity of two plain lines' sets of shingles."""
-    x, y = np.unique(windows(a)), np.unique(windows(b))
-    shared = len(np.intersect1d(x, y, assume_unique=True))
-    return shared / max(1, len(x) + len(y) - shared)
+    x, y = windows(a), windows(b)
+    either = len(_distinct(np.concatenate([x, y])))
+    return (len(_distinct(x)) + len(_distinct(y)) - either) / max(1, either)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted, each value once; ``np.unique`` hashes, which takes several times as long here."""
+    values = np.sort(values)
+    fresh = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=fresh[1:])
+    return values[fresh]
 
 
 def _lines(value: str | None) -> list[bytes]:
@@ -177,30 +185,48 @@ def similar_lines(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(check, "a long, b long")
 
 
-def links_between_groups(lines: list[bytes], groups: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def links_between_groups(lines: list[bytes], groups: np.ndarray, threshold: float, cells: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all groups with lines of similarity ``threshold`` or more, as positions ``(a, b)``.
 
     Similar lines share one of their rarest shingles at least: of ``n``, the
     first ``n - ceil(threshold * n) + 1``.  Lines that do are compared exactly,
     unless links found before have joined their groups already, or bitmaps of
     their shingles differ in more bits than similar lines have shingles apart.
+    With ``cells``, only lines of the same cell are compared.
     """
-    own = [np.unique(windows(x)) for x in lines]
-    sizes = np.array([len(x) for x in own])
-    owner = np.repeat(np.arange(len(lines)), sizes)
-    bit = mixed(np.concatenate(own)) >> np.uint64(55)
-    maps = np.zeros((len(lines), 8), np.uint64)
+    n = len(lines)
+    cells = np.zeros(n, np.int64) if cells is None else np.unique(cells, return_inverse=True)[1]
+    counts = np.array([max(0, len(x) - SHINGLE + 1) for x in lines])
+    owner = np.repeat(np.arange(n), counts)
+    distinct, code = np.unique(np.concatenate([windows(x) for x in lines]), return_inverse=True)
+    kinds = max(1, len(distinct))
+    held = _distinct(owner * kinds + code)
+    owner, code = held // kinds, held % kinds
+    sizes = np.bincount(owner, minlength=n)
+    starts = np.cumsum(sizes) - sizes
+
+    bit = (mixed(distinct) >> np.uint64(55))[code]
+    maps = np.zeros((n, 8), np.uint64)
     np.bitwise_or.at(maps, (owner, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
-    _, shingle, counts = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
-    order = np.lexsort((shingle, counts[shingle], owner))
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+    shingle, lines_with = np.unique(cells[owner] * kinds + code, return_inverse=True, return_counts=True)[1:]
+    order = np.argsort(owner * (n + 1) + lines_with[shingle], kind="stable")
+    place = np.arange(len(owner)) - starts[owner]
     rare = order[place <= (sizes - np.ceil(threshold * sizes - 1e-9))[owner]]
     rare = rare[np.argsort(shingle[rare], kind="stable")]
     shingle, owner = shingle[rare], owner[rare]
 
+    def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        ends = np.cumsum(sizes[a])
+        pair = np.repeat(np.arange(len(a)), sizes[a])
+        wanted = b[pair] * kinds + code[starts[a][pair] + np.arange(len(pair)) - (ends - sizes[a])[pair]]
+        found = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted
+        shared = np.bincount(pair[found], minlength=len(a))
+        return shared / (sizes[a] + sizes[b] - shared) >= threshold
+
     first, group = np.unique(groups, return_index=True, return_inverse=True)[1:]
-    forest, found = Forest(len(lines)), [np.empty((0, 2), np.int64)]
-    forest.link(np.arange(len(lines)), first[group])
+    forest, found = Forest(n), [np.empty(0, np.int64)]
+    forest.link(np.arange(n), first[group])
     at, apart = np.arange(len(owner)), 1
     while len(at := at[at + apart < len(owner)]) and len(at := at[shingle[at] == shingle[at + apart]]):
         a, b = owner[at], owner[at + apart]
@@ -209,30 +235,51 @@ def links_between_groups(lines: list[bytes], groups: np.ndarray, threshold: floa
         a, b = a[open_], b[open_]
         differ = np.bitwise_count(maps[a] ^ maps[b]).sum(1, np.int64)
         near = differ <= (1 - threshold) / (1 + threshold) * (sizes[a] + sizes[b]) + 1e-9
-        if near.any():
-            pairs = np.unique(np.stack([a[near], b[near]], 1), axis=0)
-            shared = np.array([len(np.intersect1d(own[x], own[y], assume_unique=True)) for x, y in pairs.tolist()])
-            pairs = pairs[shared / (sizes[pairs].sum(1) - shared) >= threshold]
-            forest.link(pairs[:, 0], pairs[:, 1])
-            found.append(pairs)
+        pairs = _distinct(a[near] * n + b[near])
+        for part in np.split(pairs, np.flatnonzero(np.diff(np.cumsum(sizes[pairs // n]) // _FLUSH)) + 1):
+            part = part[similar(part // n, part % n)]
+            forest.link(part // n, part % n)
+            found.append(part)
     links = np.concatenate(found)
-    return links[:, 0], links[:, 1]
+    return links // n, links % n
+
+
+def _whole_cells(batches: Iterator) -> Iterator:
+    """Rows sorted by ``cell`` as tables of about ``_FLUSH`` bytes that split no cell."""
+    import pyarrow as pa
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _FLUSH:
+            table = pa.Table.from_batches(held)
+            cell = table["cell"].to_numpy()
+            last = int(np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))[-1])
+            if last:
+                yield table[:last]
+            held = table[last:].to_batches()
+            size = sum(x.nbytes for x in held)
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _joined_groups(members: DataFrame, roots: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """``roots`` after all lines of large bands have been compared where a band still has several groups."""
 
-    def search(table):
+    def search(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        a, b = links_between_groups(table["plain"].to_pylist(), table["root"].to_numpy(), threshold)
-        root = table["root"].to_numpy()
-        return pa.table({"a": root[a], "b": root[b]})
+        for table in _whole_cells(batches):
+            root = table["root"].to_numpy()
+            a, b = links_between_groups(table["plain"].to_pylist(), root, threshold, table["cell"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(root[a]), pa.array(root[b])], ["a", "b"])
 
     known = members.join(roots, members.line == roots.node, "left").select("band", "line", F.coalesce("root", "line").alias("root"))
     several = known.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
     cells = in_cells(cut(known.join(several, "band")), "band", "line", BAND_ROWS).join(texts, "line")
-    links = cells.select("band", "cell", "root", "plain").groupBy("band", "cell").applyInArrow(search, "a long, b long")
+    cells = cells.select(F.xxhash64("band", "cell").alias("cell"), "root", "plain")
+    links = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "a long, b long")
     joined = cut(components(links)).select(F.col("node").alias("old"), F.col("root").alias("new"))
     moved = roots.join(joined, roots.root == joined.old, "left").select("node", F.coalesce("new", "root").alias("root"))
     return moved.unionByName(joined.select(F.col("old").alias("node"), F.col("new").alias("root")).join(roots, "node", "left_anti"))
