@@ -227,15 +227,24 @@ def links_between_groups(lines: list[bytes], groups: np.ndarray, threshold: floa
     first, group = np.unique(groups, return_index=True, return_inverse=True)[1:]
     forest, found = Forest(n), [np.empty(0, np.int64)]
     forest.link(np.arange(n), first[group])
-    at, apart = np.arange(len(owner)), 1
-    while len(at := at[at + apart < len(owner)]) and len(at := at[shingle[at] == shingle[at + apart]]):
+    at, apart, waiting, size = np.arange(len(owner)), 1, [], 0
+    while len(at):
+        at = at[at + apart < len(owner)]
+        at = at[shingle[at] == shingle[at + apart]]
         a, b = owner[at], owner[at + apart]
-        apart += 1
         open_ = forest.root[a] != forest.root[b]
         a, b = a[open_], b[open_]
         differ = np.bitwise_count(maps[a] ^ maps[b]).sum(1, np.int64)
         near = differ <= (1 - threshold) / (1 + threshold) * (sizes[a] + sizes[b]) + 1e-9
-        pairs = _distinct(a[near] * n + b[near])
+        waiting.append(a[near] * n + b[near])
+        size += len(waiting[-1])
+        apart += 1
+        # Two lines meet at several shingles; waiting for more pairs each time compares them only a few times.
+        if len(at) and size < _FLUSH and apart & (apart - 1):
+            continue
+        pairs = _distinct(np.concatenate(waiting))
+        pairs = pairs[forest.root[pairs // n] != forest.root[pairs % n]]
+        waiting, size = [], 0
         for part in np.split(pairs, np.flatnonzero(np.diff(np.cumsum(sizes[pairs // n]) // _FLUSH)) + 1):
             part = part[similar(part // n, part % n)]
             forest.link(part // n, part % n)
