@@ -26,6 +26,7 @@ TEMPLATES = {
     "AGPL": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
         "Licensed under the GNU Affero General Public License, version 3.",
+        "Distributed under the terms of the GNU Affero General Public License v3.",
     ],
     "Apache": [
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
@@ -55,11 +56,13 @@ TEMPLATES = {
     "GPL": [
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "This work is licensed under the GNU General Public License, version 3.",
+        "Distributed under the terms of the GNU General Public License v2.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "LGPL": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
         "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "Distributed under the terms of the GNU Lesser General Public License v3.",
     ],
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
@@ -69,6 +72,7 @@ TEMPLATES = {
     "MPL": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
+        "Distributed under the terms of the Mozilla Public License v1.1.",
     ],
     "Public domain": [
         "This is free and unencumbered software released into the public domain.",
@@ -76,6 +80,22 @@ TEMPLATES = {
     ],
     "Reserved": ["Copyright (c) 2024 Example Ltd. All rights reserved.", "Unauthorized copying of this file, via any medium, is strictly prohibited. Proprietary and confidential."],
 }
+#: SPDX identifiers by family.  Those of the GNU licences also come with an ending.
+IDENTIFIERS = {
+    "AGPL": "AGPL-1.0 AGPL-3.0",
+    "Apache": "Apache-1.0 Apache-1.1 Apache-2.0",
+    "BSD": "0BSD BSD-1-Clause BSD-2-Clause BSD-2-Clause-FreeBSD BSD-2-Clause-NetBSD BSD-2-Clause-Patent BSD-2-Clause-Views BSD-3-Clause BSD-3-Clause-Attribution BSD-3-Clause-Clear BSD-3-Clause-LBNL BSD-3-Clause-Modification BSD-4-Clause BSD-4-Clause-UC BSD-Source-Code",
+    "CC-BY": "CC-BY-1.0 CC-BY-2.0 CC-BY-2.5 CC-BY-3.0 CC-BY-4.0",
+    "CC-BY-NC": " ".join(f"CC-BY-NC{x}-{v}" for x in ("", "-SA", "-ND") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")) + " CC-BY-ND-NC-1.0",
+    "CC-BY-SA": "CC-BY-SA-1.0 CC-BY-SA-2.0 CC-BY-SA-2.5 CC-BY-SA-3.0 CC-BY-SA-4.0",
+    "GPL": "GPL-1.0 GPL-2.0 GPL-3.0",
+    "LGPL": "LGPL-2.0 LGPL-2.1 LGPL-3.0",
+    "MIT": "MIT MIT-0 MIT-advertising MIT-CMU MIT-feh MIT-Modern-Variant MIT-open-group X11",
+    "MPL": "MPL-1.0 MPL-1.1 MPL-2.0 MPL-2.0-no-copyleft-exception",
+    "Public domain": "CC0-1.0 CC-PDDC PDDL-1.0 Unlicense",
+}
+_ENDINGS = {"AGPL": ("", "+", "-only", "-or-later"), "GPL": ("", "+", "-only", "-or-later"), "LGPL": ("", "+", "-only", "-or-later")}
+_EXPRESSION = r"(?i)SPDX-License-Identifier\s*:\s*(\(*[a-z0-9.+-]+\)*(?:\s+(?:AND|OR|WITH)\s+\(*[a-z0-9.+-]+\)*)*)"
 #: Ordinary sentences that use the words of licences.
 OTHERS = [
     "He lost his driving license after the accident and had to take the bus to work.",
@@ -154,23 +174,34 @@ def likeness(family: Column, own: Column) -> Column:
     return F.array_max(F.transform(F.element_at(known, family), share))
 
 
+def identified(paragraph: Column) -> Column:
+    """The families that a paragraph's SPDX line names; none where it has no such line."""
+    known = [(i + e, f) for f, all_ in IDENTIFIERS.items() for i in all_.split() for e in _ENDINGS.get(f, ("",))]
+    family = F.create_map(*[F.lit(x) for i, f in known for x in (i.lower(), f)])
+    named = F.transform(words(F.regexp_extract(paragraph, _EXPRESSION, 1)), lambda w: F.try_element_at(family, w))
+    found = F.array_distinct(F.filter(named, lambda f: f.isNotNull()))
+    return F.when(F.contains(F.lower(paragraph), F.lit("spdx-license-identifier")), found).otherwise(F.array().cast("array<string>"))
+
+
 def find_notices(docs: DataFrame, similarity: float = 0.6, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, paragraph, family, probability, similarity, notice)`` for each paragraph that states a licence.
 
     Paragraphs end at line breaks and count from 0.  One is reported when the
     classifier names a family with enough confidence and a template of that
-    family confirms it.  Null and empty texts have no paragraphs with words;
+    family confirms it.  An SPDX line names its licences itself, so it is
+    reported with certainty, once for each family.  Null and empty texts have no paragraphs with words;
     repeated rows are reported each.
     """
     rows = docs.select(F.col(key).alias("doc_id"), F.posexplode(F.split(F.col(text).cast("string"), "\n", -1)).alias("place", "paragraph"))
     rows = rows.where(F.trim("paragraph") != "")
     model, families, least = fit(rows)
-    scored = model.transform(rows.withColumn("ngrams", ngrams(words(F.col("paragraph")))))
+    scored = model.transform(rows.withColumn("stated", identified(F.col("paragraph"))).withColumn("ngrams", ngrams(words(F.col("paragraph")))))
+    sure = F.size("stated") > 0
     # Over one half, the likeliest family is the prediction; asked in one piece, so each paragraph is scored once.
-    named = scored.where(F.array_max(F.slice(vector_to_array("probability"), 1, len(TEMPLATES))) >= least)
-    family = F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1)
+    named = scored.where(sure | (F.array_max(F.slice(vector_to_array("probability"), 1, len(TEMPLATES))) >= least))
+    predicted = F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1)
     found = named.select(
-        "doc_id", F.col("place").alias("paragraph"), family.alias("family"), F.array_max(vector_to_array("probability")).alias("probability"),
-        "ngrams", F.col("paragraph").alias("notice"),
-    ).withColumn("similarity", likeness(F.col("family"), F.col("ngrams")))
+        "doc_id", F.col("place").alias("paragraph"), F.explode(F.when(sure, F.col("stated")).otherwise(F.array(predicted))).alias("family"),
+        F.when(sure, 1.0).otherwise(F.array_max(vector_to_array("probability"))).alias("probability"), sure.alias("sure"), "ngrams", F.col("paragraph").alias("notice"),
+    ).withColumn("similarity", F.when(F.col("sure"), 1.0).otherwise(likeness(F.col("family"), F.col("ngrams"))))
     return found.where(F.col("similarity") >= similarity).select("doc_id", "paragraph", "family", "probability", "similarity", "notice")
