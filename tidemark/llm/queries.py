@@ -9,7 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, embeddings, langid, licenses, lines, lm, packing, pii, shards, simhash
+from tidemark.llm import (
+    collocations as phrases,
+    decontaminate,
+    embeddings,
+    langid,
+    licenses,
+    lines,
+    lm,
+    mixing,
+    packing,
+    pii,
+    shards,
+    simhash,
+    whitening,
+)
+from tidemark.llm.common import cut
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -84,3 +99,35 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shards.read_shards(rows).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", shards.shard_of("doc_id", 25).alias("grown_shard")
     )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mixture of one and a half corpora takes, sources weighing 3, 1, 2 in turn."""
+    mixed = mixing.mix(read(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors along their eight main directions, scaled to variance one, a row for each direction.
+
+    ``deviation`` is null where it passes 64 bits, with some millions of vectors.
+    """
+    vectors = read(spark, folder, "embeddings")
+    model = whitening.fit(vectors, components=8)
+    rows = cut(whitening.whiten(vectors, model))
+    explained = (model.variances / model.total_variance).tolist() if model else []
+    error = whitening.identity_error(rows, len(explained))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows if model else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language, among those that occur 30 times."""
+    return phrases.mine(read(spark, folder, "documents"), longest=4, least=30, most=2000)
