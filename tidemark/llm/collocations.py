@@ -19,7 +19,9 @@ from tidemark.llm.common import cut, mixed, span_hashes
 from tidemark.llm.tries import DoubleArrayTrie
 
 #: Bytes of text that a task works off at once.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
+#: Words in which a task counts phrases before it passes on their numbers.
+CHUNK_WORDS = 2_000_000
 #: Phrases or words that go to the tasks at once; more take several passes.
 BROADCAST_ROWS = 4_000_000
 
@@ -108,6 +110,20 @@ def _digits(words: np.ndarray, size: int) -> np.ndarray:
     return rows.view(np.uint8).reshape(*rows.shape, 4)[..., :size].reshape(len(rows), -1)
 
 
+def _joined(batches: Iterator) -> Iterator[np.ndarray]:
+    """Numbered words of several rows in one array, -1 between rows, about ``CHUNK_WORDS`` at a time."""
+    rows, size = [], 0
+    for batch in batches:
+        for row in batch["words"]:
+            rows += [np.frombuffer(row.as_py(), np.int32), np.full(1, -1, np.int32)]
+            size += len(rows[-2])
+            if size >= CHUNK_WORDS:
+                yield np.concatenate(rows)
+                rows, size = [], 0
+    if rows:
+        yield np.concatenate(rows)
+
+
 def _count_longer(trie, numbers, width: int, size: int, whole: bool):
     """Occurrences of candidates: a frequent phrase of ``width`` words and the word after it.
 
@@ -118,20 +134,18 @@ def _count_longer(trie, numbers, width: int, size: int, whole: bool):
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in batches:
-            for row in batch["words"]:
-                words = np.frombuffer(row.as_py(), np.int32)
-                if len(words) <= width:
-                    continue
-                windows = np.lib.stride_tricks.sliding_window_view(words, width)
-                known = np.flatnonzero((windows >= 0).all(1))
-                found = np.full(len(windows), -1, np.int64)
-                ends = trie.value.find(_digits(windows[known], size))
-                found[known[ends >= 0]] = numbers.value[ends[ends >= 0]]
-                follows = (found[1:] if whole else words[width:]) >= 0
-                at = np.flatnonzero((found[:-1] >= 0) & follows)
-                keys, counts = np.unique(found[at] << 32 | words[at + width], return_counts=True)
-                yield pa.record_batch({"key": pa.array(keys), "n": pa.array(counts)})
+        for words in _joined(batches):
+            if len(words) <= width:
+                continue
+            windows = np.lib.stride_tricks.sliding_window_view(words, width)
+            known = np.flatnonzero((windows >= 0).all(1))
+            found = np.full(len(windows), -1, np.int64)
+            ends = trie.value.find(_digits(windows[known], size))
+            found[known[ends >= 0]] = numbers.value[ends[ends >= 0]]
+            follows = (found[1:] if whole else words[width:]) >= 0
+            at = np.flatnonzero((found[:-1] >= 0) & follows)
+            keys, counts = np.unique(found[at] << 32 | words[at + width], return_counts=True)
+            yield pa.record_batch({"key": pa.array(keys), "n": pa.array(counts)})
 
     return count
 
