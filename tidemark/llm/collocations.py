@@ -9,7 +9,7 @@ counted, and each task adds up its own before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -124,17 +124,17 @@ def _joined(batches: Iterator) -> Iterator[np.ndarray]:
         yield np.concatenate(rows)
 
 
-def _count_longer(trie, numbers, width: int, size: int, whole: bool):
+def _count_longer(read, trie, numbers, width: int, size: int, whole: bool):
     """Occurrences of candidates: a frequent phrase of ``width`` words and the word after it.
 
-    ``trie`` and ``numbers`` are broadcast.  If they hold all frequent phrases
+    ``read`` turns a task's rows into numbered words.  ``trie`` and ``numbers`` are broadcast.  If they hold all frequent phrases
     of that length, the phrase that begins a word later must be one too.
     """
 
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for words in _joined(batches):
+        for words in _joined(read(batches)):
             if len(words) <= width:
                 continue
             windows = np.lib.stride_tricks.sliding_window_view(words, width)
@@ -168,6 +168,27 @@ def _parts(rows: DataFrame) -> Iterator[tuple[DataFrame, bool]]:
         yield rows.where(F.col("id").between(begin, begin + BROADCAST_ROWS - 1)), count <= BROADCAST_ROWS
 
 
+def _numbered_texts(texts: DataFrame, words: DataFrame) -> tuple[DataFrame, Callable[[Iterator], Iterator]]:
+    """Rows and a function that turns a task's share of them into numbered words.
+
+    Where the vocabulary fits one broadcast, each pass numbers the texts anew:
+    that costs less than to store and read them.  Else they are stored, and
+    each part of the vocabulary fills in its words.
+    """
+    context = texts.sparkSession.sparkContext
+    stored = None
+    for part, whole in _parts(words):
+        table = part.select("key", F.col("id").cast("int").alias("id")).orderBy("key").toArrow()
+        number = _number_words(context.broadcast((table["key"].to_numpy(), table["id"].to_numpy())))
+        if whole:
+            return texts, lambda batches: number(_hash_words(batches))
+        if stored is None:
+            stored = cut(texts.mapInArrow(_hash_words, "keys binary, words binary"))
+            spread = max(1, stored.count() // 8)
+        stored = cut(stored.repartition(spread).mapInArrow(number, "keys binary, words binary"))
+    return (texts.where("false") if stored is None else stored.repartition(spread)), iter
+
+
 def count_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words that occur ``least`` times, and the number of all words by language.
 
@@ -179,13 +200,7 @@ def count_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame
     total = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     words = _numbered(counted.where(F.col("n") >= least)).withColumn("words", F.array(F.col("id").cast("int")))
     frequent = [words.select("lang", "phrase", "words", "n", "id")]
-    encoded = texts.mapInArrow(_hash_words, "keys binary, words binary")
-    for part, whole in _parts(words):
-        table = part.select("key", F.col("id").cast("int").alias("id")).orderBy("key").toArrow()
-        numbers = context.broadcast((table["key"].to_numpy(), table["id"].to_numpy()))
-        encoded = encoded.mapInArrow(_number_words(numbers), "keys binary, words binary")
-        encoded = encoded if whole else cut(encoded)
-    encoded = cut(encoded.select("words"))
+    source, read = _numbered_texts(texts, words)
     size = max(1, (max(words.count() - 1, 1).bit_length() + 7) // 8)
     for width in range(1, longest):
         pieces = []
@@ -194,7 +209,7 @@ def count_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame
             rows = table["words"].combine_chunks().flatten().to_numpy().reshape(-1, width)
             trie = context.broadcast(DoubleArrayTrie.of(_digits(rows, size)))
             numbers = context.broadcast(table["id"].to_numpy())
-            pieces.append(encoded.mapInArrow(_count_longer(trie, numbers, width, size, whole), "key long, n long"))
+            pieces.append(source.mapInArrow(_count_longer(read, trie, numbers, width, size, whole), "key long, n long"))
         if not pieces:
             break
         found = pieces[0]
