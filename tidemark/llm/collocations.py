@@ -19,9 +19,9 @@ from tidemark.llm.common import cut, mixed, span_hashes
 from tidemark.llm.tries import DoubleArrayTrie
 
 #: Bytes of text that a task works off at once.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: Words in which a task counts phrases before it passes on their numbers.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 500_000
 #: Phrases or words that go to the tasks at once; more take several passes.
 BROADCAST_ROWS = 4_000_000
 
@@ -31,15 +31,15 @@ _KIND[list(b".,;:!?\n\x0b\x0c\r")] = 2
 
 
 def _chunks(batches: Iterator) -> Iterator[tuple[list, list]]:
-    """Languages and texts of several rows, up to ``CHUNK_BYTES`` unless one text is longer."""
+    """Languages and texts of several rows, about ``CHUNK_BYTES`` at a time."""
     langs, texts, size = [], [], 0
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            if texts and size + len(text) > CHUNK_BYTES:
+        for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            if size > CHUNK_BYTES:
                 yield langs, texts
                 langs, texts, size = [], [], 0
-            langs.append(lang)
-            texts.append(text.encode("utf-8").lower())
+            langs.append(lang.as_py())
+            texts.append(text.as_py().encode("utf-8").lower())
             size += len(texts[-1])
     if texts:
         yield langs, texts
