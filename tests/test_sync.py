@@ -69,9 +69,9 @@ def test_first_run_loads_everything_and_rerun_loads_nothing(spark, tmp_path):
     assert _ids(out) == [0, 1, 2, 3, 4]
     audit = ParquetTable(spark, f"{store}/auditlog").read()
     assert audit.count() == 5
-    log_rows = ParquetTable(spark, f"{store}/keylog").read().count()
     runs.sync_person(spark, root, store, clock=D(2025, 1, 1))
-    assert ParquetTable(spark, f"{store}/keylog").read().count() == log_rows
+    committed = [(r.name, r.run_id) for r in ParquetTable(spark, f"{store}/keylog").read().collect()]
+    assert {n for n, run in committed if run == 1} == {n for n, run in committed if run == 2} != set()
     assert ParquetTable(spark, f"{store}/auditlog").read().count() == 5
     assert ParquetTable(spark, f"{store}/dw_person").read().count() == 5
 

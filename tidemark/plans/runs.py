@@ -8,7 +8,8 @@ The deployment syncs three source tables, configured in ``table_defs`` and
   quarantined;
 * ``db2.invoice`` is appended to ``invoice_landing`` with ``run_id`` and
   ``loaded_at``, in capped key spans with a sweeping update check;
-* ``db1.person_name`` is appended to ``person_name_landing``.
+* ``db1.person_name`` is appended to ``person_name_landing`` with ``run_id``
+  and ``loaded_at``.
 
 Sources, configuration and the column catalog are read from the source
 warehouse ``root``.  Destinations and the sync's state (``keylog``,
@@ -58,20 +59,18 @@ class Deployment:
         dest = self.table(DESTINATIONS[source])
         if source == PERSON:
             return Target(dest, "merge", fill_columns({"dw_loaded_at": loaded_at_clock}), validate=True)
-        if source == INVOICE:
-            run = (lambda r, c: F.lit(run_id).cast("bigint")) if run_id is not None else run_id_value
-            return Target(dest, "append", fill_columns({"run_id": run, "loaded_at": loaded_at_clock}), validate=False)
-        return Target(dest, "append", validate=False)
+        run = (lambda r, c: F.lit(run_id).cast("bigint")) if run_id is not None else run_id_value
+        return Target(dest, "append", fill_columns({"run_id": run, "loaded_at": loaded_at_clock}), validate=False)
 
     def next_run_id(self) -> int:
-        """One above every run id in the watermark history and the landing table.
+        """One above every run id in the watermark history and the landing tables.
 
         The landing table's current row of an invoice is that of the highest
         run, so a new run must come after all that loaded it.
         """
-        landing = self.table("invoice_landing")
-        loaded = landing.column_max("run_id") if landing.exists() else None
-        return max(sync.next_run_id(self.state.keylog), (loaded or 0) + 1)
+        landings = [self.table(DESTINATIONS[name]) for name in (INVOICE, PERSON_NAME)]
+        loaded = [landing.column_max("run_id") or 0 for landing in landings if landing.exists()]
+        return max([sync.next_run_id(self.state.keylog), *[top + 1 for top in loaded]])
 
     def targets(self, run_id: int | None = None) -> dict[str, Target]:
         return {t.table_name: self.target(t.table_name, run_id) for t in self.config.tables}
@@ -124,13 +123,14 @@ def sync_all(
     only: str | None = None,
     rename: str = "keep",
     schema: str | None = None,
+    reject_limit: int | None = 10,
 ) -> DataFrame:
-    """Sync every configured table (or ``only`` and its direct children)."""
+    """Sync every configured table (or ``only`` and its direct children); the limit is that of persons."""
     d = deployment(spark, root, store_root)
     return sync.sync_tables(
         spark, d.config, d.sources, d.targets(), d.state, clock, d.source_columns,
         only=only, rename=rename, schema=schema,
-        reject_limits={PERSON: 10, INVOICE: None, PERSON_NAME: None}, run_id=d.next_run_id(),
+        reject_limits={PERSON: reject_limit, INVOICE: None, PERSON_NAME: None}, run_id=d.next_run_id(),
     )
 
 

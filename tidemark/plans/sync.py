@@ -15,9 +15,9 @@ One table's run (``sync_table``):
 
 State moves only after the load, so delivery is at least once: a run that
 stops before step 7 is replayed by the next run, and an upsert absorbs the
-replay.  A table with no changes is skipped without a commit, except that
-a capped table commits its advanced key and sweep cursors so that runs over
-empty key spans still make progress.
+replay.  A run without changes commits too: the next one then reads only what
+came after it, and capped runs get past empty key spans.  Only an empty source
+table is skipped without a commit.
 """
 
 from __future__ import annotations
@@ -293,14 +293,9 @@ def sync_table(
         n_good, n_rejected = staged.count(), 0
         good, rejected = staged, None
     if n_good == 0 and n_rejected == 0:
-        # Nothing changed.  An uncapped table keeps its cursors, so the next
-        # run re-reads a wider window.  A capped table must still move past
-        # the empty key span or sweep slice it read, or a backfill over
-        # sparse keys would never advance.
-        moved = commit and spec.max_record_pull is not None
-        if moved:
+        if commit:
             commit_cursors(spark, state.keylog, plan, run_id, clock)
-        return SyncResult(spec.table_name, 0, 0, plan, moved)
+        return SyncResult(spec.table_name, 0, 0, plan, commit)
     if rejected is not None and n_rejected and state.quarantine is not None:
         q = quarantine_rows(rejected, spec.pk).select(
             F.lit(spec.table_name).alias("table_name"),
