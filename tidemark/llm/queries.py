@@ -93,7 +93,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document lies in 24 shuffled shards, and in which of 25 it would."""
-    written = spark.read.parquet(shards.write_shards(read(spark, folder, "documents"), 24))
+    docs = read(spark, folder, "documents")
+    written = shards.written_rows(docs, shards.write_shards(docs, 24))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
     rows = written.select("doc_id", size.alias("size"), F.crc32("text").alias("text_crc32"), "shard", "bucket", "position")
     return shards.read_shards(rows).select(

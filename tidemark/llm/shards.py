@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from tidemark.llm.common import free_name, new_folder
 
@@ -59,6 +60,12 @@ def write_shards(docs: DataFrame, shards: int, folder: str | None = None, seed:
     return folder
 
 
+def written_rows(docs: DataFrame, folder: str) -> DataFrame:
+    """The rows that ``write_shards`` wrote for ``docs``; no rows leave no files, so their columns are given."""
+    own = docs.drop("shard", "bucket", "position", "_draw", "_size").schema
+    return docs.sparkSession.read.schema(own.add("bucket", IntegerType()).add("position", LongType()).add("shard", IntegerType())).parquet(folder)
+
+
 def read_shards(docs: DataFrame) -> DataFrame:
     """Written rows with ``slot``, their place in the whole shard: buckets follow one another."""
     sizes = docs.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
