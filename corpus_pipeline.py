@@ -16,8 +16,14 @@ from tidemark.llm.common import cut, free_name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language; those with no text or no letters go."""
+    """Keep documents in a language; those with no text or no letters go.
+
+    Where no document names its language, there is none to learn, and all with
+    letters stay.
+    """
     model = langid.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     key = free_name(docs, "doc_id_")
     found = langid.predict(docs, model).where(F.col("lang_pred") != langid.UNKNOWN)
     return docs.join(found.select(F.col("doc_id").alias(key)).distinct(), docs["doc_id"].eqNullSafe(F.col(key)), "left_semi")
