@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import marks
 from tidemark.operators.compact import exact_dedup, with_previous
+from tidemark.operators.intervals import as_of_join, keys_up_to, overlapping
 from tidemark.plans import sync
 from tidemark.plans.runs import CLOCK
 from tidemark.sources.tables import ParquetTable
@@ -23,8 +24,6 @@ DESTINATIONS = {
 INVOICE_COLUMNS = (
     "invoice_id", "customer_id", "payer_id", "amount", "currency", "status", "invoice_date", "date_created", "date_modified", "memo",
 )
-# Child keys per bin when ranges are matched with keys.
-BIN = 10_000
 
 
 def invoice_validity_history(spark: SparkSession, root: str) -> DataFrame:
@@ -79,9 +78,9 @@ def _edge_cursors(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, list]:
 def edge_cursor_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Child rows that a capped run of a relation skipped: it committed a bound beyond what it read.
 
-    A run reads at most its cap past the cursor before it.  Skipped ranges are
-    cut into bins of keys and matched with child keys by bin, so that no range
-    is compared with all keys.
+    A run reads at most its cap past the cursor before it.  The rows of a
+    skipped range are the difference of running totals at its ends, so a long
+    range costs no more than a short one.
     """
     wh = Warehouse(spark, root)
     edges, children = _edge_cursors(spark, wh)
@@ -93,13 +92,63 @@ def edge_cursor_gaps(spark: SparkSession, root: str) -> DataFrame:
     ).where("gap_hi > gap_lo")
     keys = None
     for spec in children:
-        own = wh.table(spec.table_name).select(F.lit(spec.table_name).alias("child"), F.col(spec.pk).alias("_key"))
+        own = wh.table(spec.table_name).select(F.lit(spec.table_name).alias("child"), F.col(spec.pk).alias("key"))
         keys = own if keys is None else keys.unionByName(own)
     if keys is None:
         return gaps.drop("child").withColumn("skipped_rows", F.lit(0).cast("bigint"))
-    bins = gaps.withColumn("_bin", F.explode(F.expr(f"sequence((gap_lo + 1) div {BIN}, gap_hi div {BIN})")))
-    found = bins.join(keys.withColumn("_bin", F.expr(f"_key div {BIN}")), ["child", "_bin"]).where("_key > gap_lo and _key <= gap_hi")
-    return found.groupBy("relation_name", "run_id", "committed_at", "gap_lo", "gap_hi").agg(F.count("*").alias("skipped_rows"))
+    gaps = gaps.checkpoint()
+    ends = [gaps.select("child", F.col(end).alias("bound")) for end in ("gap_lo", "gap_hi")]
+    counts = keys_up_to(ends[0].unionByName(ends[1]), keys, "child").checkpoint()
+    for end in ("gap_lo", "gap_hi"):
+        gaps = gaps.join(counts.select("child", F.col("bound").alias(end), F.col("n_keys").alias(f"_{end}")), ["child", end])
+    found = gaps.withColumn("skipped_rows", F.col("_gap_hi") - F.col("_gap_lo")).where("skipped_rows > 0")
+    return found.select("relation_name", "run_id", "committed_at", "gap_lo", "gap_hi", "skipped_rows")
+
+
+def child_load_impact(spark: SparkSession, root: str) -> DataFrame:
+    """For each run that read a child table, the parent runs that picked up its rows, and how many.
+
+    A run read the keys after the value committed before it, up to its own and
+    to its cap.  Ranges of parent and child runs are joined where they overlap;
+    the child rows in each overlap follow from running totals at its ends.
+    """
+    wh = Warehouse(spark, root)
+    edges, children = _edge_cursors(spark, wh)
+    own = spark.createDataFrame([(s.table_name, s.pk) for s in children], "child string, pk string")
+    log = wh.table("sync_log").select("table_name", "name", "value", "date_created", "run_id", "max_record_pull")
+    runs = with_previous(exact_dedup(log), ["table_name", "name"], ["date_created", "run_id"], ["value"])
+    before, cap = F.col("previous_value"), F.col("max_record_pull")
+    ranges = runs.select(
+        "table_name", "name", "run_id", F.coalesce(before, F.lit(-(1 << 60))).alias("lo"),
+        F.when(before.isNull() | cap.isNull(), F.col("value")).otherwise(F.least("value", before + cap)).alias("hi"),
+    ).checkpoint()
+    parents = ranges.join(F.broadcast(edges), ["table_name", "name"]).select("relation_name", "child", F.col("run_id").alias("parent_run_id"), "lo", "hi")
+    loads = ranges.join(F.broadcast(own), (F.col("table_name") == F.col("child")) & (F.col("name") == F.col("pk"))).select(
+        "child", F.col("run_id").alias("child_run_id"), "lo", "hi"
+    )
+    shared = overlapping(parents, loads, "child").checkpoint()
+    keys = None
+    for spec in children:
+        found = wh.table(spec.table_name).select(F.lit(spec.table_name).alias("child"), F.col(spec.pk).alias("key"))
+        keys = found if keys is None else keys.unionByName(found)
+    if keys is None:
+        return shared.select("relation_name", "parent_run_id", "child_run_id", F.lit(0).cast("bigint").alias("n_child_rows")).where("false")
+    ends = shared.select("child", F.explode(F.array("lo", "hi")).alias("bound"))
+    counts = keys_up_to(ends, keys, "child").checkpoint()
+    for end in ("lo", "hi"):
+        shared = shared.join(counts.select("child", F.col("bound").alias(end), F.col("n_keys").alias(f"n_{end}")), ["child", end])
+    rows = shared.groupBy("relation_name", "parent_run_id", "child_run_id").agg(F.sum(F.col("n_hi") - F.col("n_lo")).alias("n_child_rows"))
+    return rows.where("n_child_rows > 0")
+
+
+def audited_versions(spark: SparkSession, root: str) -> DataFrame:
+    """For each audited invoice load, the version that the landing table held at that moment."""
+    wh = Warehouse(spark, root)
+    audits = wh.table("auditlog").where("table_name = 'db2.invoice' and col_name = 'invoice_id'")
+    audits = audits.select(F.col("id").alias("audit_id"), F.col("value").alias("invoice_id"), F.col("date_created").alias("audited_at"))
+    landed = wh.table("invoice_landing").withColumn("landed_at", F.col("loaded_at"))
+    found = as_of_join(audits, landed, "invoice_id", "audited_at", "loaded_at", ["run_id", "landed_at", "amount", "status"])
+    return found.withColumnRenamed("landed_at", "loaded_at").select("audit_id", "invoice_id", "audited_at", "run_id", "loaded_at", "amount", "status")
 
 
 def takeover_cursors(spark: SparkSession, root: str) -> DataFrame:
