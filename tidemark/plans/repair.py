@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tidemark.functions.bounds import ntz
 from tidemark.operators import marks
 from tidemark.operators.audit import audit_rows
+from tidemark.operators.clean import enforce_reject_limit, quarantine_rows
+from tidemark.operators.compact import latest_per_key, null_safe_equal
 from tidemark.operators.keysets import deleted_keys, key_set, keys_only_in, merged
 from tidemark.plans.runs import CLOCK, DESTINATIONS, INVOICE, PERSON, PERSON_NAME, Deployment, deployment
-from tidemark.plans.sync import append_audit
+from tidemark.plans.sync import append_audit, flag_changes
 from tidemark.sources.sinks import append_load
 
-LOADED = "table_name string, word bigint, bits bigint, run_id bigint"
-
 
 def delete_sync(spark: SparkSession, root: str, store_root: str, clock: dt.datetime = CLOCK) -> DataFrame:
     """Move persons that the source no longer has from ``dw_person`` to ``dw_person_deleted``.
@@ -78,3 +78,36 @@ def missed_row_reload(spark: SparkSession, root: str, store_root: str, clock: dt
         found = missed.select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"), "date_created")
         report = found if report is None else report.unionByName(found)
     return report
+
+
+def destination_repair(
+    spark: SparkSession, root: str, store_root: str, clock: dt.datetime = CLOCK, reject_limit: int | None = None
+) -> DataFrame:
+    """Give ``dw_person`` the source's values for every person, one row each; returns it afterwards.
+
+    Persons that only the destination has keep their latest row, as do those
+    whose source row doesn't fit and is quarantined.  Load times stay, and new
+    persons get the clock.  Only added and changed persons are audited;
+    cursors play no part and stay.
+    """
+    d = deployment(spark, root, store_root)
+    dest = d.table("dw_person")
+    columns = dest.read().columns
+    own = [c for c in columns if c != "dw_loaded_at"]
+    flagged = flag_changes(d.sources.table(PERSON), d.config.table(PERSON), d.source_columns, d.target(PERSON)).checkpoint()
+    rejected = flagged.where("_reject is not null")
+    enforce_reject_limit(PERSON, rejected.count(), reject_limit)
+    kept = latest_per_key(dest.read(), ["person_id"], ["dw_loaded_at"]).select(F.struct(*columns).alias("old"))
+    source = flagged.where("_reject is null").select(F.struct(*own).alias("new"))
+    both = kept.join(source, F.col("old.person_id") == F.col("new.person_id"), "full_outer")
+    known = F.col("new").isNotNull()
+    values = [F.when(known, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in own]
+    changed = known & (F.col("old").isNull() | ~null_safe_equal(own, "old", "new"))
+    repaired = both.select(*values, F.coalesce("old.dw_loaded_at", ntz(clock)).alias("dw_loaded_at"), F.coalesce(changed, F.lit(False)).alias("_changed")).checkpoint()
+    reasons = quarantine_rows(rejected, "person_id").withColumnRenamed("person_id", "key_value")
+    d.state.quarantine.append(reasons.select(
+        F.lit(PERSON).alias("table_name"), "key_value", "column_name", "byte_length", "byte_width", ntz(clock).alias("date_created"), F.lit(d.next_run_id()).cast("bigint").alias("run_id")
+    ))
+    dest.replace(repaired.select(*columns))
+    append_audit(d.state.auditlog, audit_rows(repaired.where("_changed"), PERSON, "person_id", clock))
+    return dest.read()

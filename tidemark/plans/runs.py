@@ -20,14 +20,16 @@ warehouse ``root``.  Destinations and the sync's state (``keylog``,
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import marks
+from tidemark.operators.detect import custom_query_extract
 from tidemark.plans import sync
 from tidemark.plans.sync import State, Target, fill_columns, loaded_at_clock, run_id_value
-from tidemark.sources.tables import ParquetTable, key_range_bucket
+from tidemark.sources.tables import ParquetTable, key_range_bucket, work_root
 from tidemark.sources.warehouse import Warehouse
 from tidemark.spec import SyncConfig, load_config
 
@@ -195,8 +197,6 @@ def watermark_log(spark: SparkSession, root: str, store_root: str, clock: dt.dat
     log = keylog.read()
     run_id = sync.next_run_id(log)
     rows = sync.next_cursor_rows(d.config, d.sources, log, clock)
-    from tidemark.operators import marks
-
     by_table: dict[str, list] = {}
     for r in rows:
         by_table.setdefault(r[0], []).append(r)
@@ -223,11 +223,54 @@ def audit_change_set(spark: SparkSession, root: str, store_root: str, clock: dt.
 
 def initial_full_load_in_work_root(spark: SparkSession, root: str) -> DataFrame:
     """``initial_full_load`` into a fresh store in the session's checkpoint folder."""
-    from tidemark.sources.tables import work_root
-
     return initial_full_load(spark, root, work_root(spark))
 
 
 def deployment_table(store_root: str, name: str) -> DataFrame:
     """Current version of one of the deployment's tables under ``store_root``."""
     return ParquetTable(SparkSession.getActiveSession(), f"{store_root.rstrip('/')}/{name}").read()
+
+
+PAID_INVOICES = """
+SELECT i.invoice_id, i.customer_id, i.amount, i.invoice_date, p.country_code
+FROM invoice i LEFT JOIN person p ON p.person_id = i.customer_id
+WHERE i.status = 'paid' AND i.invoice_id > :prev AND i.invoice_id <= :next
+"""
+LAST_PAID = "SELECT max(invoice_id) AS invoice_id FROM invoice WHERE status = 'paid'"
+
+
+def custom_query_sync(
+    spark: SparkSession, root: str, store_root: str | None = None, cap: int | None = None, clock: dt.datetime = CLOCK,
+    query: str = PAID_INVOICES, key_query: str = LAST_PAID,
+) -> DataFrame:
+    """Sync ``db2.invoice`` by the user's own query into ``paid_invoice``, run after run until the key query's value.
+
+    Each run reads at most ``cap`` keys (default: the table's configured span)
+    and commits the bound it read after its load.  Stretches without source
+    rows are passed over, so sparse keys need no empty runs.  Returns the
+    destination.
+    """
+    d = deployment(spark, root, store_root or work_root(spark))
+    configured = d.config.table(INVOICE)
+    spec = replace(configured, update_column=None, max_record_pull=cap or configured.max_record_pull, query=query, key_query=key_query)
+    config = SyncConfig(tuple(spec if t.table_name == INVOICE else t for t in d.config.tables))
+    keylog, dest = d.state.keylog, d.table("paid_invoice")
+    if not keylog.exists():
+        keylog.replace(spark.createDataFrame([], "table_name string, name string, value bigint, date_created timestamp_ntz, run_id bigint"))
+    source = d.sources.table(INVOICE)
+    with sync.source_views(spark, config, d.sources, key_query):
+        last = marks.custom_key_query(spark, key_query, spec.pk).first()
+    if not dest.exists():
+        with sync.source_views(spark, config, d.sources, query):
+            dest.replace(custom_query_extract(spark, spec, 0, 0))
+    last = last[spec.pk] if last else None
+    while last is not None:
+        cursor = marks.stored_cursors(keylog.read(), INVOICE).get(spec.pk)
+        if cursor is not None and cursor >= last:
+            break
+        if cursor is not None:
+            following = source.where(F.col(spec.pk) > cursor).agg(F.min(spec.pk)).first()[0]
+            if following > cursor + spec.max_record_pull:
+                marks.watermark_log(keylog, marks.marks_frame(spark, [(INVOICE, spec.pk, following - 1)]), sync.next_run_id(keylog), clock)
+        sync.sync_table(spark, spec, config, d.sources, Target(dest, "append", validate=False), d.state, clock)
+    return dest.read()
