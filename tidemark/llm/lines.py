@@ -18,6 +18,10 @@ FILTER_BITS = 26
 #: Lines that one task compares within a band; larger bands are dealt over several.
 BAND_ROWS = 4096
 _FLUSH = 1 << 20
+#: Bytes of lines whose hashes stay in a core's cache while their signatures are computed.
+_CACHED = 1 << 17
+#: As ``PLAIN``, but line ends stay.
+_PLAIN_LINES = PLAIN[:10] + b"\n" + PLAIN[11:]
 
 _random = np.random.default_rng(11)
 _FLIPS = _random.integers(0, 2**32, BANDS * ROWS, np.uint32)
@@ -43,16 +47,25 @@ def windows(data: bytes) -> np.ndarray:
 
 def signature_bands(lines: list[bytes]) -> np.ndarray:
     """MinHash signatures of lines of at least one shingle, hashed by bands: one row for each line."""
+    ends = np.cumsum([len(x) for x in lines])
+    if len(lines) > 1 and ends[-1] > _CACHED:
+        cuts = [0, *np.flatnonzero(np.diff(ends // _CACHED)) + 1, len(lines)]
+        return np.concatenate([_bands_of(lines[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)])
+    return _bands_of(lines)
+
+
+def _bands_of(lines: list[bytes]) -> np.ndarray:
     shingles = mixed(windows(b"".join(lines) + bytes(SHINGLE)))
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     sizes = np.array([len(x) for x in lines])
     starts = np.cumsum(sizes) - sizes
     edges = np.stack([starts, starts + sizes - SHINGLE + 1], 1).ravel()
-    bands = np.empty((BANDS, len(lines)), np.uint64)
+    bands, hashed = np.empty((BANDS, len(lines)), np.uint64), np.empty_like(short)
     for band in range(BANDS):
         value = np.full(len(lines), band, np.uint64)
         for i in range(band * ROWS, (band + 1) * ROWS):
-            least = np.minimum.reduceat((short ^ _FLIPS[i]) * _FACTORS[i], edges)[::2]
+            np.multiply(np.bitwise_xor(short, _FLIPS[i], out=hashed), _FACTORS[i], out=hashed)
+            least = np.minimum.reduceat(hashed, edges)[::2]
             value = mixed(value * np.uint64(0x9E3779B97F4A7C15) + least)
         bands[band] = value
     return bands.T.view(np.int64)
@@ -74,7 +87,8 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _lines(value: str | None) -> list[bytes]:
-    return [plain_line(x) for x in value.split("\n")] if value else []
+    """The plain lines of a text, as ``plain_line`` gives them."""
+    return [b" ".join(x.split()) for x in value.encode("utf-8", "replace").translate(_PLAIN_LINES).split(b"\n")] if value else []
 
 
 def _band_rows(min_bytes: int):
