@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "person", "person_name", "invoice", "invoice_landing", "dw_person", "keylog", "auditlog",
-    "table_defs", "relations", "source_columns", "person_name_landing", "sync_log",
+    "table_defs", "relations", "source_columns", "person_name_landing", "sync_log", "payment_feed",
 )
 
 
