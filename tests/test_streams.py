@@ -1,6 +1,7 @@
 """Streaming jobs: restart without loss or repeats, late rows never win."""
 
 import datetime as dt
+import decimal
 
 from tidemark.sources.tables import ParquetTable
 from tidemark.streaming import jobs
@@ -83,3 +84,18 @@ def test_bucketed_current_table_rewrites_touched_buckets(spark, tmp_path):
     after = dict(table._manifest(table.version()))
     assert after["2"] == before["2"] and after["0"] != before["0"]
     assert first.keys() == after.keys()
+
+
+def test_customer_totals_follow_newer_versions(spark, tmp_path):
+    schema = "invoice_id long, customer_id long, currency string, amount decimal(18,2), run_id long, loaded_at timestamp_ntz, memo string"
+    at = dt.datetime(2024, 1, 1)
+
+    def totals(*rows):
+        """Land made-up versions ``(invoice, customer, currency, amount, run)`` and give all totals."""
+        made = [(i, c, cur, decimal.Decimal(a) if a else None, run, at, "x") for i, c, cur, a, run in rows]
+        spark.createDataFrame(made, schema).write.mode("append").parquet(f"{tmp_path}/invoice_landing.parquet")
+        got = jobs.stream_customer_totals(spark, str(tmp_path), str(tmp_path / "store"))
+        return {(r.customer_id, r.currency): (r.n_invoices, None if r.total_amount is None else float(r.total_amount)) for r in got.collect()}
+
+    assert totals((1, 7, "EUR", "5.50", 2), (2, 7, "EUR", "1", 2), (3, None, "EUR", "9", 2), (4, 8, None, None, 2)) == {(7, "EUR"): (2, 6.5), (8, None): (1, None)}
+    assert totals((1, 9, "USD", "4", 3), (2, 7, "EUR", "100", 1), (2, 7, "EUR", "1", 2)) == {(7, "EUR"): (1, 1.0), (9, "USD"): (1, 4.0), (8, None): (1, None)}

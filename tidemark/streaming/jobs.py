@@ -98,9 +98,10 @@ def current_table(
     order: list[str],
     checkpoint: str,
     trigger: dict | None = None,
+    columns: list[str] | None = None,
 ) -> None:
-    """Keep ``table`` at the latest row per key of a stream of versions."""
-    stream = source_stream(spark, source_path)
+    """Keep ``table`` at the latest row per key of a stream of versions, with all columns or those given."""
+    stream = source_stream(spark, source_path).select(*columns or ["*"])
     run(stream.writeStream.foreachBatch(_upsert_latest(table, keys, order)).option("checkpointLocation", checkpoint), trigger)
 
 
@@ -226,3 +227,30 @@ def stream_related_parents(spark: SparkSession, root: str, store_root: str | Non
     if not table.exists():
         return spark.createDataFrame([], "person_id bigint, first_marked_at timestamp_ntz")
     return table.read()
+
+
+def customer_totals(current: DataFrame) -> DataFrame:
+    """Invoices and their total amount per customer and currency, from each invoice's current version."""
+    own = current.where("customer_id is not null").groupBy("customer_id", "currency")
+    return own.agg(F.count("*").alias("n_invoices"), F.sum("amount").cast("decimal(28,2)").alias("total_amount"))
+
+
+def stream_customer_totals(
+    spark: SparkSession, root: str, store_root: str | None = None, span: int = 1_000_000, trigger: dict | None = None
+) -> DataFrame:
+    """Invoice totals per customer from the landing table read as a stream.
+
+    The stream keeps each invoice's current version, and totals are taken from
+    those: a newer version replaces what the older one added, whatever it
+    changed, and a replayed or late one changes nothing.
+    """
+    base = _root_dirs(spark, store_root)
+    table = ParquetTable(spark, f"{base}/invoice_amounts", key_range_bucket("invoice_id", span))
+    order = ["run_id", "loaded_at", "amount", "customer_id", "currency"]
+    current_table(
+        spark, Warehouse(spark, root).path("invoice_landing"), table, ["invoice_id"], order,
+        f"{base}/_checkpoints/invoice_amounts", trigger, columns=["invoice_id", *order],
+    )
+    if not table.exists():
+        return spark.createDataFrame([], "customer_id bigint, currency string, n_invoices bigint, total_amount decimal(28,2)")
+    return customer_totals(table.read())
