@@ -189,3 +189,21 @@ def test_jdbc_adapters_ask_the_database(spark, monkeypatch):
     assert staging.startswith("dw.person_merge_") and columns == ["id", "loaded"]
     assert ran[0].startswith(f"MERGE INTO dw.person t USING {staging}") and "UPDATE" not in ran[0]
     assert ran[1] == f"DROP TABLE {staging}"
+
+
+def test_a_failed_staging_reports_its_own_error(spark, monkeypatch):
+    import pytest
+
+    from tidemark.sources import sinks
+
+    class Writer:
+        def save(self):
+            raise RuntimeError("disk full")
+
+    def execute(self, spark, *sql):
+        raise RuntimeError("no such table")
+
+    monkeypatch.setattr(sinks.JdbcDestination, "_writer", lambda self, df, table, mode: Writer())
+    monkeypatch.setattr(sinks.JdbcDestination, "execute", execute)
+    with pytest.raises(RuntimeError, match="disk full"):
+        sinks.JdbcDestination("jdbc:none:", "dw.person").merge(spark, spark.range(4), "id")

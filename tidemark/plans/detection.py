@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import detect, marks
+from tidemark.plans.sync import source_views
 from tidemark.sources.scan import table_scan as scan
 from tidemark.sources.warehouse import Warehouse
-from tidemark.spec import TableSpec
+from tidemark.spec import SyncConfig, TableSpec
 
 CLOCK = dt.datetime(2025, 1, 1)
 PERSON, PERSON_NAME, INVOICE = "db1.person", "db1.person_name", "db2.invoice"
@@ -36,19 +37,18 @@ def custom_query_extract(spark: SparkSession, root: str, prev: int | None = None
     paid invoices with ``invoice_id`` in ``(prev, next]``.  Defaults: ``next`` is
     ``max(invoice_id)`` and ``prev = next - 200000``."""
     wh = Warehouse(spark, root)
-    invoice = wh.table(INVOICE)
     spec = TableSpec(
         INVOICE,
         "invoice_id",
         query="SELECT * FROM invoice WHERE status = 'paid' AND invoice_id > :prev AND invoice_id <= :next",
         key_query="SELECT max(invoice_id) AS invoice_id FROM invoice",
     )
-    invoice.createOrReplaceTempView("invoice")
-    if nxt is None:
-        nxt = marks.custom_key_query(spark, spec.key_query, spec.pk).first()[spec.pk]
-    if prev is None and nxt is not None:
-        prev = nxt - 200_000
-    return detect.custom_query_extract(spark, spec, prev, nxt)
+    with source_views(spark, SyncConfig((spec,)), wh, spec.query):
+        if nxt is None:
+            nxt = marks.custom_key_query(spark, spec.key_query, spec.pk).first()[spec.pk]
+        if prev is None and nxt is not None:
+            prev = nxt - 200_000
+        return detect.custom_query_extract(spark, spec, prev, nxt)
 
 
 def new_rows(spark: SparkSession, root: str, lo: int | None = None) -> DataFrame:
@@ -201,6 +201,6 @@ def high_water_marks(spark: SparkSession, root: str) -> DataFrame:
 
 def custom_key_query(spark: SparkSession, root: str) -> DataFrame:
     """A user key query: the largest invoice_id of invoices whose status is exactly 'paid'."""
-    Warehouse(spark, root).table(INVOICE).createOrReplaceTempView("invoice")
     sql = "SELECT max(invoice_id) AS invoice_id FROM invoice WHERE status = 'paid'"
-    return marks.custom_key_query(spark, sql, "invoice_id")
+    with source_views(spark, SyncConfig((TableSpec(INVOICE, "invoice_id"),)), Warehouse(spark, root), sql):
+        return marks.custom_key_query(spark, sql, "invoice_id")

@@ -15,6 +15,7 @@ destination database.
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -222,6 +223,10 @@ class JdbcDestination:
         try:
             self._writer(rows, staging, "errorifexists").save()
             self.execute(spark, merge_statement(self.table, staging, key, rows.columns, tuple(added)))
-        finally:
-            self.execute(spark, f"DROP TABLE {staging}")
+        except Exception:
+            # The staging table may not exist yet; the first error is the one to report.
+            with suppress(Exception):
+                self.execute(spark, f"DROP TABLE {staging}")
+            raise
+        self.execute(spark, f"DROP TABLE {staging}")
         return n
