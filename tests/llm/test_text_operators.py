@@ -249,6 +249,24 @@ def test_phone_numbers_with_long_groups_or_no_separators_are_reported(spark):
     assert added_spans(spark, [f"call {n}, please" for n in numbers] + others + checked) == [[n] for n in numbers] + [[]] * (len(others) + 100)
 
 
+def test_addresses_that_are_rare_in_a_large_corpus_teach_how_they_are_written_out(spark):
+    # Made-up addresses.
+    plain = spark.range(400_000).select(F.col("id").alias("doc_id"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij").alias("text"))
+    rare = [(-1 - i, f"please write to jane.{'abcdefghijkl'[i % 12]}@example.com") for i in range(480)]
+    written = spark.createDataFrame([*rare, (-1000, "please write to john at example dot org")], "doc_id long, text string")
+    found = pii.find_pii(plain.unionByName(written)).where("size(added) > 0").collect()
+    assert [(r.doc_id, [s.value for s in r.added]) for r in found] == [(-1000, ["john at example dot org"])]
+
+
+def test_very_many_checked_spans_leave_other_numbers_apart(spark):
+    # Made-up numbers and addresses; only the first two of the others are phone numbers.
+    text = "concat('and +1 (', 200 + id % 700, ') 555-', 1000 + id % 9000, ' or write to jane', id % 5000, '@example.com from 10.0.', id % 200, '.7')"
+    others = ["call 5551234567", "tel. 555-123-4567", "order 5551234567", "at 1700000000", "on 2024-01-31", "52.520008"]
+    rows = spark.range(100_000).selectExpr("id as doc_id", f"{text} as text").unionByName(spark.createDataFrame([(-1 - i, t) for i, t in enumerate(others)], "doc_id long, text string"))
+    found = pii.find_pii(rows).where("size(added) > 0").collect()
+    assert {r.doc_id: [s.value for s in r.added] for r in found} == {-1: ["5551234567"], -2: ["555-123-4567"]}
+
+
 def test_licence_notices_are_named_and_ordinary_text_is_not(spark, odd):
     texts = [f"{prose(1)}\nReleased under the MIT License.", "His driving license was released on Monday.", "Copyright 2019 Foo. Licensed under the Apache License, Version 2.0"]
     rows = spark.createDataFrame([*enumerate(texts), *((10 + i, prose(i)) for i in range(40))], "doc_id long, text string")

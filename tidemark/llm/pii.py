@@ -1,7 +1,7 @@
 """Personal data in texts: checked formats, and look-alikes that boosted trees accept.
 
 Everything that reads texts is a DataFrame expression.  The trees are fitted by
-Spark's own library on a bounded sample.
+Spark's own library on the examples of all documents, counted by their features.
 """
 
 from __future__ import annotations
@@ -204,7 +204,7 @@ def made_numbers(seed: int = 1, copies: int = 40) -> list[tuple[str, str, str, f
 
 
 def examples(found: DataFrame) -> DataFrame:
-    """Labelled spans from a corpus's own checked ones, and made numbers.
+    """Labelled spans from a corpus's own checked ones, and made numbers, with whether they are ``made``.
 
     Number proposals are personal where they cover a checked phone number, and
     counterexamples where they cover another checked span.  What no checked
@@ -218,18 +218,28 @@ def examples(found: DataFrame) -> DataFrame:
     columns = ["kind", "value", "before", "label"]
     told = [mails.withColumn("kind", F.lit("written_email")).withColumn("value", v).withColumn("label", F.lit(x)) for v, x in ((written, 1.0), (words, 0.0))]
     made = found.sparkSession.createDataFrame(made_numbers(), "kind string, value string, before string, label double")
-    return numbers.select(columns).unionByName(made).unionByName(told[0].select(columns)).unionByName(told[1].select(columns))
+    own = numbers.select(columns).unionByName(told[0].select(columns)).unionByName(told[1].select(columns))
+    return own.withColumn("made", F.lit(False)).unionByName(made.withColumn("made", F.lit(True)))
 
 
 def fit_trees(found: DataFrame, precision: float = 0.98, rounds: int = 8) -> tuple[GBTClassificationModel, dict[str, float]] | None:
-    """Boosted trees and, for each kind, the lowest score that is right often enough on held-out examples."""
-    rows = cut(examples(found))
+    """Boosted trees and, for each kind, the lowest score that is right often enough on held-out examples.
+
+    Every example counts.  Those with equal features are one row with a weight,
+    so the trees see few rows however large the corpus is.  Made numbers weigh
+    at least as much as the corpus's own examples, or a large corpus would
+    drown the forms that only they show.
+    """
+    rows = features(examples(found)).withColumn("held", F.pmod(F.xxhash64("value", "before"), F.lit(10)) < 3)
+    rows = cut(rows.groupBy("kind", "label", "made", "held", "features").agg(F.count("*").cast("double").alias("weight")))
     if rows.select("label").distinct().count() < 2:
         return None
-    rows = features(rows).withColumn("held", F.pmod(F.xxhash64("value", "before"), F.lit(10)) < 3)
-    model = GBTClassifier(maxIter=rounds, maxDepth=3, stepSize=0.3, seed=1).fit(rows.where("not held").select("features", "label"))
+    total = {r.made: r.total for r in rows.groupBy("made").agg(F.sum("weight").alias("total")).collect()}
+    share = max(1.0, total.get(False, 0.0) / total[True])
+    rows = rows.withColumn("weight", F.when(F.col("made"), F.col("weight") * share).otherwise(F.col("weight")))
+    model = GBTClassifier(maxIter=rounds, maxDepth=3, stepSize=0.3, seed=1, weightCol="weight").fit(rows.where("not held").select("features", "label", "weight"))
     scored = model.transform(rows.where("held")).withColumn("score", F.floor(vector_to_array("probability")[1] * 50) / 50)
-    buckets = scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy("kind", F.desc("score")).collect()
+    buckets = scored.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).orderBy("kind", F.desc("score")).collect()
     thresholds: dict[str, float] = {}
     sums: dict[str, list[float]] = {}
     for row in buckets:
@@ -241,17 +251,16 @@ def fit_trees(found: DataFrame, precision: float = 0.98, rounds: int = 8) -> tup
     return model, thresholds
 
 
-def find_pii(docs: DataFrame, sample: int = 20_000, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_pii(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, base, added)`` for every row: spans in checked formats, and those the trees accept.
 
     Spans have ``kind``, ``start`` and ``end`` (code points, end exclusive) and
     ``value``.  ``added`` holds no span that overlaps a checked one.  The trees
-    learn from about ``sample`` documents.  Null texts count as empty, and rows
-    equal in id and text get the same spans.
+    learn from all documents.  Null texts count as empty, and rows equal in id
+    and text get the same spans.
     """
     found = cut(find_spans(docs, key, text))
-    share = min(1.0, sample / max(1, found.count()))
-    fitted = fit_trees(found.where(F.pmod("version", F.lit(1_000_000)) < F.lit(share * 1_000_000)))
+    fitted = fit_trees(found)
     if not fitted or not fitted[1]:
         return found.select("doc_id", "base", F.expr("filter(base, x -> false)").alias("added"))
     model, thresholds = fitted
